@@ -9,6 +9,7 @@ from lexicor.operators import vectors as vec
 from lexicor.operators import weights as w
 from lexicor.operators.vocabulary import number_in_order, prune
 from lexicor.plans import inputs
+from lexicor.plans.sql_parts import documents_cte as _docs
 from lexicor.plans.features import TermSpace, term_space
 from lexicor.session import broadcast_if_small, output_dir
 from lexicor.sources.tables import read_table
@@ -86,3 +87,48 @@ def pruned_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 2,
     df = w.document_frequency(inputs.tf(spark, tables_dir, docs))
     kept = prune(df, w.corpus_size(docs), min_df, max_share)
     return number_in_order(kept, "term").select("term", "df", F.col("term_index").cast("int"))
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+_INDEXED = "ix AS (SELECT term, df, idf, (row_number() OVER (ORDER BY term) - 1) AS term_index FROM idf)"
+
+BUILD_VOCABULARY_SQL = f"WITH {_docs()}, {_INDEXED} SELECT term, term_index::INTEGER AS term_index FROM ix"
+
+VOCABULARY_SIZE_SQL = f"WITH {_docs()} SELECT count(*) AS vocab_size FROM dfreq"
+
+_ENTRIES = f"""WITH {_docs()}, {_INDEXED},
+e AS (SELECT s.doc_id, ix.term_index::INTEGER AS term_index, s.tf_idf AS score
+      FROM scores s JOIN ix USING (term))"""
+
+DOCUMENT_ENTRIES_SQL = f"""{_ENTRIES}
+SELECT doc_id, list({{'term_index': term_index, 'score': score}} ORDER BY term_index) AS entries
+FROM e GROUP BY doc_id
+"""
+
+DOCUMENT_VECTORS_SQL = f"""{_ENTRIES}
+SELECT doc_id, (SELECT count(*) FROM ix)::INTEGER AS size,
+       list(term_index ORDER BY term_index) AS indices, list(score ORDER BY term_index) AS weights
+FROM e GROUP BY doc_id
+"""
+
+EXPORT_TERM_STATISTICS_SQL = f"""WITH {_docs()}, {_INDEXED}
+SELECT term, term_index::BIGINT AS term_index, df, n_docs, idf FROM ix, n
+"""
+
+ENCODE_TERMS_SQL = f"""WITH {_docs()}
+SELECT doc_id, term, v.term_index, tf FROM tf JOIN vocab_terms v USING (term)
+"""
+
+VECTORIZE_WITH_SUPPLIED_VOCABULARY_SQL = f"""WITH {_docs()},
+e AS (SELECT tf.doc_id, v.term_index::INTEGER AS term_index, tf.tf * coalesce(w.idf, 0.0) AS weight
+      FROM tf LEFT JOIN vocab_terms v USING (term) LEFT JOIN idf_weights w USING (term))
+SELECT doc_id, (SELECT count(*) FROM vocab_terms)::INTEGER AS size,
+       coalesce(list(term_index ORDER BY term_index) FILTER (WHERE term_index IS NOT NULL), []) AS indices,
+       coalesce(list(weight ORDER BY term_index) FILTER (WHERE term_index IS NOT NULL), []) AS weights
+FROM e GROUP BY doc_id
+"""
+
+PRUNED_VOCABULARY_SQL = f"""WITH {_docs()},
+k AS (SELECT term, df FROM dfreq, n WHERE df >= 2 AND df <= 0.5 * n_docs)
+SELECT term, df, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_index FROM k
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicor.functions import paths
@@ -10,6 +10,9 @@ from lexicor.operators import tokens as tok
 from lexicor.operators import weights as w
 from lexicor.operators.ranking import competition_rank, top_k
 from lexicor.plans import inputs
+from lexicor.plans.inputs import DEFAULT_LIBRARY_ROOT
+from lexicor.plans.sql_parts import current_corpus_cte
+from lexicor.plans.sql_parts import documents_cte as _docs
 from lexicor.session import broadcast_if_small, reuse
 from lexicor.sources.tables import read_table
 
@@ -53,15 +56,23 @@ def _lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ``min_len, p50, p90, max_len`` of token counts per language.
 
-    ``percentile_disc`` keeps one counter per distinct length, so a
-    language with many documents needs memory for its distinct lengths only.
+    pXX is the smallest length L with at least XX% of the language's
+    documents of length <= L.  It is read off the histogram of lengths (one
+    row per language and distinct length), with integer arithmetic only.
     """
-    def disc(q: float):
-        return F.expr(f"percentile_disc({q}) within group (order by len)").cast("bigint")
+    hist = _lengths(spark, tables_dir).groupBy("lang", "len").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy("lang").orderBy("len").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("lang")
+    cum = hist.select("lang", "len", F.sum("_n").over(upto).alias("_cum"),
+                      F.sum("_n").over(whole).alias("_docs"))
 
-    return _lengths(spark, tables_dir).groupBy("lang").agg(
-        F.count(F.lit(1)).alias("docs"), F.min("len").alias("min_len"),
-        disc(0.5).alias("p50"), disc(0.9).alias("p90"), F.max("len").alias("max_len"))
+    def smallest_reaching(num: int, den: int):
+        return F.min(F.when(F.col("_cum") * den >= F.col("_docs") * num, F.col("len")))
+
+    return cum.groupBy("lang").agg(
+        F.max("_docs").cast("bigint").alias("docs"), F.min("len").alias("min_len"),
+        smallest_reaching(1, 2).alias("p50"), smallest_reaching(9, 10).alias("p90"),
+        F.max("len").alias("max_len"))
 
 
 def top_terms_per_language(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -172,3 +183,94 @@ def author_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
         "score", F.col("tf") * w.idf_column(n_authors, F.col("df")))
     ranked = top_k(scored, ["author"], [F.desc("score"), F.asc("term")], k)
     return ranked.select("author", F.col("rank").cast("int"), "term", "score")
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+LANGUAGE_CORPUS_STATS_SQL = f"""WITH {_docs()},
+per_doc AS (SELECT d.doc_id, d.lang, len(d.tokens) AS tokens,
+                   (SELECT count(*) FROM kept k WHERE k.doc_id = d.doc_id) AS kept FROM docs d),
+per_lang AS (SELECT lang, count(*) AS docs, sum(tokens)::BIGINT AS tokens, sum(kept)::BIGINT AS kept,
+                    count(*) FILTER (WHERE kept = 0) AS empty_docs FROM per_doc GROUP BY lang),
+terms AS (SELECT lang, count(DISTINCT term) AS terms FROM kept GROUP BY lang)
+SELECT p.lang, docs, tokens, kept, coalesce(terms, 0) AS terms, empty_docs
+FROM per_lang p LEFT JOIN terms t ON p.lang IS NOT DISTINCT FROM t.lang
+"""
+
+DOCUMENT_LENGTH_QUANTILES_SQL = f"""WITH {_docs()},
+r AS (SELECT lang, len(tokens) AS len, row_number() OVER (PARTITION BY lang ORDER BY len(tokens)) AS r,
+             count(*) OVER (PARTITION BY lang) AS n FROM docs)
+SELECT lang, any_value(n) AS docs, min(len)::BIGINT AS min_len,
+       min(len) FILTER (WHERE r * 2 >= n)::BIGINT AS p50,
+       min(len) FILTER (WHERE r * 10 >= 9 * n)::BIGINT AS p90, max(len)::BIGINT AS max_len
+FROM r GROUP BY lang
+"""
+
+_LANG_TERMS = "lt AS (SELECT lang, term, sum(tf)::BIGINT AS occurrences, count(*) AS docs FROM tf GROUP BY lang, term)"
+
+TOP_TERMS_PER_LANGUAGE_SQL = f"""WITH {_docs()}, {_LANG_TERMS},
+r AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY occurrences DESC, term) AS rank FROM lt)
+SELECT lang, rank::INTEGER AS rank, term, occurrences, docs FROM r WHERE rank <= 20
+"""
+
+TOP_KEYWORDS_PER_DOCUMENT_SQL = f"""WITH {_docs()},
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY tf_idf DESC, term) AS rank FROM scores)
+SELECT doc_id, rank::INTEGER AS rank, term, tf_idf FROM r WHERE rank <= 10
+"""
+
+HAPAX_TERMS_PER_LANGUAGE_SQL = f"""WITH {_docs()}
+SELECT lang, term, max(doc_id) AS doc_id FROM tf GROUP BY lang, term HAVING sum(tf) = 1
+"""
+
+TERM_RANK_FREQUENCY_SQL = f"""WITH {_docs()}, {_LANG_TERMS}
+SELECT lang, term, occurrences,
+       rank() OVER (PARTITION BY lang ORDER BY occurrences DESC)::BIGINT AS rank,
+       occurrences / sum(occurrences) OVER (PARTITION BY lang) AS share
+FROM lt
+"""
+
+LANGUAGE_VOCABULARY_OVERLAP_SQL = f"""WITH {_docs()},
+lv AS (SELECT DISTINCT lang, term FROM kept),
+sz AS (SELECT lang, count(*) AS n FROM lv GROUP BY lang),
+pairs AS (SELECT a.lang AS lang_a, b.lang AS lang_b, a.n AS n_a, b.n AS n_b
+          FROM sz a JOIN sz b ON a.lang < b.lang),
+sh AS (SELECT a.lang AS lang_a, b.lang AS lang_b, count(*) AS shared
+       FROM lv a JOIN lv b ON a.term = b.term AND a.lang < b.lang GROUP BY 1, 2)
+SELECT lang_a, lang_b, coalesce(shared, 0) AS shared, (n_a + n_b - coalesce(shared, 0)) AS total,
+       coalesce(shared, 0) / (n_a + n_b - coalesce(shared, 0)) AS jaccard
+FROM pairs LEFT JOIN sh USING (lang_a, lang_b)
+"""
+
+IDF_DRIFT_SQL = f"""WITH {_docs()}
+SELECT term, i.idf AS idf_corpus, w.idf AS idf_supplied, i.idf - w.idf AS delta
+FROM idf i JOIN idf_weights w USING (term)
+"""
+
+LANGUAGE_SCOPED_TFIDF_SQL = f"""WITH {_docs()},
+nl AS (SELECT lang, count(*) AS n FROM docs GROUP BY lang),
+dl AS (SELECT lang, term, count(*) AS df FROM tf GROUP BY lang, term)
+SELECT doc_id, lang, term, tf, tf * ln(n::DOUBLE / df) AS tf_idf
+FROM tf JOIN dl USING (lang, term) JOIN nl USING (lang)
+"""
+
+VOCABULARY_COVERAGE_SQL = f"""WITH {_docs()},
+langs AS (SELECT DISTINCT lang FROM docs),
+c AS (SELECT k.lang, count(*) AS tokens, count(v.term) AS covered
+      FROM kept k LEFT JOIN vocab_terms v ON v.term = k.term GROUP BY k.lang)
+SELECT l.lang, coalesce(tokens, 0) AS tokens, coalesce(covered, 0) AS covered,
+       CASE WHEN coalesce(tokens, 0) > 0 THEN covered / tokens END AS coverage
+FROM langs l LEFT JOIN c ON l.lang IS NOT DISTINCT FROM c.lang
+"""
+
+_STEM = "regexp_replace(string_split(path, '/')[-1], '\\.txt$', '')"
+_AUTHOR = f"CASE WHEN contains({_STEM}, ' - ') THEN string_split({_STEM}, ' - ')[-1] END"
+
+AUTHOR_KEYWORDS_SQL = f"""WITH {current_corpus_cte(DEFAULT_LIBRARY_ROOT)},
+au AS (SELECT doc_id, {_AUTHOR} AS author FROM cur),
+atf AS (SELECT a.author, k.term, count(*) AS tf FROM kept k JOIN au a USING (doc_id)
+       WHERE a.author IS NOT NULL GROUP BY 1, 2),
+na AS (SELECT count(DISTINCT author) AS n FROM au WHERE author IS NOT NULL),
+ad AS (SELECT term, count(*) AS df FROM atf GROUP BY term),
+sc AS (SELECT author, term, tf * ln(n::DOUBLE / df) AS score FROM atf JOIN ad USING (term), na),
+r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY score DESC, term) AS rank FROM sc)
+SELECT author, rank::INTEGER AS rank, term, score FROM r WHERE rank <= 10
+"""

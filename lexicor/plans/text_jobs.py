@@ -13,6 +13,7 @@ from lexicor.functions import paths
 from lexicor.operators import tokens as tok
 from lexicor.operators import weights as w
 from lexicor.plans import inputs
+from lexicor.plans.sql_parts import documents_cte as _docs
 from lexicor.sources.stopwords import stopword_table as distinct_stopwords
 
 
@@ -131,3 +132,52 @@ def empty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(with_kept, "doc_id", "left_anti")
         .select("doc_id", "path", F.size("tokens").cast("bigint").alias("n_tokens"))
     )
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+LANGUAGE_FROM_PATH_SQL = """
+SELECT file_id, any_value(path) AS path, string_split(any_value(path), '/')[-2] AS lang
+FROM corpus_files GROUP BY file_id
+"""
+
+STOPWORD_TABLE_SQL = "SELECT DISTINCT lang, term FROM stop_terms"
+
+TOKENIZE_DOCUMENTS_SQL = f"WITH {_docs()} SELECT doc_id, lang, tokens FROM docs"
+
+REMOVE_STOPWORDS_SQL = f"WITH {_docs()} SELECT doc_id, pos::INTEGER AS pos, term FROM kept"
+
+PREPROCESS_DOCUMENTS_SQL = f"""WITH {_docs()},
+grouped AS (SELECT doc_id, list(term ORDER BY pos) AS tokens FROM kept GROUP BY doc_id)
+SELECT d.doc_id, d.lang, coalesce(g.tokens, []) AS tokens
+FROM docs d LEFT JOIN grouped g ON g.doc_id = d.doc_id
+"""
+
+WORD_DOC_PAIRS_SQL = f"WITH {_docs()} SELECT doc_id, term FROM kept"
+
+TERM_FREQUENCY_SQL = f"WITH {_docs()} SELECT doc_id, term, tf FROM tf"
+
+DISTINCT_DOC_TERMS_SQL = f"WITH {_docs()} SELECT doc_id, term FROM tf"
+
+DOCUMENT_FREQUENCY_SQL = f"WITH {_docs()} SELECT term, df FROM dfreq"
+
+CORPUS_SIZE_SQL = f"""WITH {_docs()}
+SELECT (SELECT count(*) FROM docs) AS n_docs,
+       (SELECT count(*) FROM docs WHERE doc_id NOT IN (SELECT doc_id FROM kept)) AS n_without_terms
+"""
+
+INVERSE_DOCUMENT_FREQUENCY_SQL = f"WITH {_docs()} SELECT term, df, idf FROM idf"
+
+TFIDF_SCORES_SQL = f"WITH {_docs()} SELECT doc_id, term, tf, idf, tf_idf FROM scores"
+
+CORPUS_SUBSET_SQL = f"WITH {_docs(first_n=100)} SELECT doc_id, term, tf, df, tf_idf FROM scores"
+
+SCORE_WITH_SUPPLIED_IDF_SQL = f"""WITH {_docs()}
+SELECT doc_id, term, tf, coalesce(w.idf, 0.0) AS idf, tf * coalesce(w.idf, 0.0) AS tf_idf
+FROM tf LEFT JOIN idf_weights w USING (term)
+"""
+
+EMPTY_DOCUMENTS_SQL = f"""WITH {_docs()}
+SELECT doc_id, path, len(tokens)::BIGINT AS n_tokens FROM docs
+WHERE doc_id NOT IN (SELECT doc_id FROM kept)
+"""
