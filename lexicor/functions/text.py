@@ -17,6 +17,7 @@ SEPARATOR_CLASS = (
 
 # A token is a maximal run of non-separator characters, so no token is empty.
 TOKEN_PATTERN = "[^" + SEPARATOR_CLASS + "]+"
+SEPARATOR_RUN = "[" + SEPARATOR_CLASS + "]+"
 
 
 def decode_utf8(content: Column) -> Column:
@@ -35,8 +36,11 @@ def tokens(text: Column) -> Column:
     Punctuation stays attached to its word.  A null, empty or blank text
     gives an empty array.
     """
+    # Splitting on separator runs is about twice as fast as extracting the
+    # token matches; the empty pieces before a leading or after a trailing
+    # separator are removed.
     return F.coalesce(
-        F.regexp_extract_all(lower_text(text), F.lit(TOKEN_PATTERN), 0),
+        F.array_remove(F.split(lower_text(text), SEPARATOR_RUN), ""),
         F.array().cast("array<string>"),
     )
 
