@@ -53,8 +53,12 @@ def skip_reason(path: Column, root: str) -> Column:
 
 
 def in_library_scan(path: Column, root: str) -> Column:
-    """True for paths the one-level library scan reads."""
-    return skip_reason(path, root).isNull()
+    """True for paths the one-level library scan reads.
+
+    The plain prefix test comes first so that Parquet can skip row groups
+    outside the root before the full rule runs.
+    """
+    return path.startswith(_root_prefix(root)) & skip_reason(path, root).isNull()
 
 
 def author_from_path(path: Column) -> Column:
