@@ -37,7 +37,7 @@ class TermSpace:
 
     def entries(self) -> DataFrame:
         """``doc_id, entries``: (term_index, score) pairs ascending by index."""
-        return vec.document_entries(self.scores(), self.stats)
+        return vec.gather_entries(self.scores(), score_col="tf_idf")
 
     def vectors(self) -> DataFrame:
         """``doc_id, size, indices, weights``; term-less documents have no row."""

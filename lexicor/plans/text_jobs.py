@@ -14,6 +14,7 @@ from lexicor.operators import tokens as tok
 from lexicor.operators import weights as w
 from lexicor.plans import inputs
 from lexicor.plans.sql_parts import documents_cte as _docs
+from lexicor.session import reuse
 from lexicor.sources.stopwords import stopword_table as distinct_stopwords
 
 
@@ -89,8 +90,12 @@ def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def scores(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
-    """``doc_id, term, tf, df, idf, tf_idf`` for the given documents."""
-    tf = inputs.tf(spark, tables_dir, docs)
+    """``doc_id, term, tf, df, idf, tf_idf`` for the given documents.
+
+    The term frequencies feed both the document frequencies and the join, so
+    they are persisted rather than tokenised twice.
+    """
+    tf = reuse(inputs.tf(spark, tables_dir, docs))
     return w.tf_idf(tf, _idf_table(spark, tables_dir, docs, tf))
 
 
