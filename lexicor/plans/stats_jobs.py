@@ -185,6 +185,23 @@ def author_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return ranked.select("author", F.col("rank").cast("int"), "term", "score")
 
 
+
+def language_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``lang, rank, term, score``: the terms that set each language apart.
+
+    Each language's deliveries count as one document: tf = kept occurrences
+    in the language, df = languages using the term, N = languages with a
+    document, score = tf * ln(N / df).  Terms every language uses score 0.
+    """
+    docs = inputs.all_documents(spark, tables_dir)
+    terms = reuse(_lang_terms(_lang_tf(spark, tables_dir, docs)))
+    n_langs = docs.agg(F.count_distinct("lang")).scalar()
+    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    scored = terms.join(df, "term").withColumn(
+        "score", F.col("occurrences") * w.idf_column(n_langs, F.col("df")))
+    ranked = top_k(scored, ["lang"], [F.desc("score"), F.asc("term")], k)
+    return ranked.select("lang", F.col("rank").cast("int"), "term", "score")
+
 # Reference SQL (DuckDB) stating what each job above returns.
 LANGUAGE_CORPUS_STATS_SQL = f"""WITH {_docs()},
 per_doc AS (SELECT d.doc_id, d.lang, len(d.tokens) AS tokens,
@@ -274,3 +291,11 @@ sc AS (SELECT author, term, tf * ln(n::DOUBLE / df) AS score FROM atf JOIN ad US
 r AS (SELECT *, row_number() OVER (PARTITION BY author ORDER BY score DESC, term) AS rank FROM sc)
 SELECT author, rank::INTEGER AS rank, term, score FROM r WHERE rank <= 10
 """
+
+LANGUAGE_KEYWORDS_SQL = f"""WITH {_docs()}, {_LANG_TERMS},
+nl AS (SELECT count(DISTINCT lang) AS n FROM docs),
+ld AS (SELECT term, count(*) AS df FROM lt GROUP BY term),
+sc AS (SELECT lang, term, occurrences * ln(n::DOUBLE / df) AS score FROM lt JOIN ld USING (term), nl),
+r AS (SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, term) AS rank FROM sc)
+SELECT lang, rank::INTEGER AS rank, term, score FROM r WHERE rank <= 10
+"""
