@@ -104,3 +104,11 @@ def test_decoding_marks_unknown_indices(spark):
         got = {r.topic: list(r.words) for r in
                tp.decode_indices(topics, vocab, ["topic"], "termIndices", "words", small_topics=small).collect()}
         assert got == {0: ["t7", "<unk_99>", "t0"], 1: []}
+
+
+def test_subset_of_zero_means_all_documents(worked):
+    from lexicor.plans.text_jobs import first_documents
+
+    docs, _ = worked
+    assert first_documents(docs, 0).count() == 5
+    assert [r.doc_id for r in first_documents(docs, 2).collect()] == [1, 2]
