@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexicor.operators import vectors as vec
 from lexicor.operators import weights as w
-from lexicor.operators.tokens import kept_tokens
+from lexicor.operators.tokens import kept_tokens, spread_documents
 from lexicor.operators.vocabulary import term_statistics
 from lexicor.session import reuse
 
@@ -46,6 +46,7 @@ class TermSpace:
 
 def term_space(docs: DataFrame, stopwords: DataFrame, partitions: int | None = None) -> TermSpace:
     """Tokenise, weight and index ``docs`` (``doc_id, lang, text``)."""
+    docs = spread_documents(docs)
     tf = reuse(w.term_frequency(kept_tokens(docs, stopwords)))
     idf = w.inverse_document_frequency(w.document_frequency(tf), w.corpus_size(docs))
     stats = term_statistics(idf, partitions)
