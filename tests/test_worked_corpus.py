@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexicor.operators import topics as tp
 from lexicor.operators import vectors as vec
