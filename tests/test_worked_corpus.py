@@ -111,3 +111,14 @@ def test_subset_of_zero_means_all_documents(worked):
     docs, _ = worked
     assert first_documents(docs, 0).count() == 5
     assert [r.doc_id for r in first_documents(docs, 2).collect()] == [1, 2]
+
+
+def test_default_stop_lists_cover_six_languages(spark):
+    from lexicor.sources.stopwords import SPARK_LIST_NAMES, spark_default_stopwords
+
+    table = spark_default_stopwords(spark)
+    langs = {r.lang for r in table.select("lang").distinct().collect()}
+    assert langs == set(SPARK_LIST_NAMES)
+    english = {r.term for r in table.filter("lang = 'English'").collect()}
+    assert {"the", "and", "of"} <= english
+    assert table.count() == table.distinct().count()
