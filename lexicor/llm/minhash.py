@@ -135,7 +135,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     order = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).alias("order")
     ids = docs.select(order)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(ids.approxQuantile("order", [k / ranges for k in range(1, ranges)], 0.1 / ranges)))
+    cuts = sorted(set(ids.approxQuantile("order", [k / ranges for k in range(1, ranges)], 0.1 / ranges))) or [0.0]
     deal = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="order", outputCol="range")
     firsts = sorted((r["range"], r["first"]) for r in deal.transform(ids).groupBy("range").agg(
         F.min("order").alias("first")).collect())
