@@ -13,6 +13,7 @@ repeated over and over does not outweigh the rest, and long and short texts are
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -120,29 +121,44 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _entries(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Feature, text number and share of every distinct word, some megabytes of text at a time."""
+    at = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
+    for first, last in groups_of_bytes(at, PIECE // 4):
+        flat = np.frombuffer(b"".join(texts[first:last]), np.uint8)
+        features, head, starts = word_features(flat, at[first:last + 1] - at[first])
+        n = np.diff(starts)
+        text = np.repeat(np.arange(last - first), n)
+        row, share = _shares(text, head, n)
+        yield (features[row].ravel(), np.repeat(text[row] + first, len(PREFIXES)),
+               np.repeat(share, len(PREFIXES)))
+
+
+def _telling_features(toxic: list[bytes]) -> np.ndarray:
+    """The features that occur in enough of the toxic texts to be learned from."""
+    in_texts = np.zeros(1 << BITS, np.int64)
+    for feature, text, _ in _entries(toxic):
+        pairs = np.unique(text.astype(np.int64) << BITS | feature)
+        in_texts += np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS)
+    return np.flatnonzero(in_texts >= max(2, LEAST_SHARE * len(toxic)))
+
+
 class _Sample:
-    """Texts as sparse rows: entry ``k`` is ``share[k]`` of ``feature[k]`` in text ``text[k]``."""
+    """Texts as sparse rows: entry ``k`` is ``share[k]`` of ``feature[k]`` in text ``text[k]``.
 
-    def __init__(self, texts: list[bytes]):
-        at = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-        flat = np.frombuffer(b"".join(texts), np.uint8)
+    ``number`` renumbers the features; those numbered -1 are left out.
+    """
+
+    def __init__(self, texts: list[bytes], number: np.ndarray):
         parts = []
-        for first, last in groups_of_bytes(at, PIECE):
-            features, head, starts = word_features(flat, at[first:last + 1])
-            n = np.diff(starts)
-            text = np.repeat(np.arange(last - first), n)
-            row, share = _shares(text, head, n)
-            parts.append((features[row].ravel(), np.repeat(text[row] + first, len(PREFIXES)),
-                          np.repeat(share, len(PREFIXES))))
+        for feature, text, share in _entries(texts):
+            feature = number[feature]
+            kept = feature >= 0
+            parts.append((feature[kept].astype(np.int32), text[kept].astype(np.int32),
+                          share[kept].astype(np.float32)))
         self.feature, self.text, self.share = map(np.concatenate, zip(*parts))
         self.n = len(texts)
 
-    def keep(self, number: np.ndarray) -> None:
-        """Renumber the features and drop those without a number."""
-        feature = number[self.feature]
-        kept = feature >= 0
-        self.feature, self.text, self.share = feature[kept], self.text[kept], self.share[kept]
-
     def logits(self, weights: np.ndarray, offset: float) -> np.ndarray:
         return offset + np.bincount(self.text, weights[self.feature] * self.share, minlength=self.n)
 
@@ -163,14 +179,10 @@ def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, steps: int
     weights = np.zeros(1 << BITS, np.float32)
     if not toxic or not unlabelled:
         return ToxicityModel(weights, offset)
-    known, rest = _Sample(toxic), _Sample(unlabelled)
-    pairs = np.unique(known.text.astype(np.int64) << BITS | known.feature)
-    in_texts = np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS)
-    kept = np.flatnonzero(in_texts >= max(2, LEAST_SHARE * len(toxic)))
+    kept = _telling_features(toxic)
     number = np.full(1 << BITS, -1, np.int64)
     number[kept] = np.arange(len(kept))
-    known.keep(number)
-    rest.keep(number)
+    known, rest = _Sample(toxic, number), _Sample(unlabelled, number)
     value = np.zeros(len(kept) + 1)          # the last one is the offset
     value[-1] = offset
     mean, square, average = np.zeros_like(value), np.zeros_like(value), np.zeros_like(value)
@@ -221,9 +233,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TRAININ
     bucket = min(1 << 20, -(-unlabelled_rows * (1 << 20) // max(1, docs.count() * 3 // 4)))
     others = (docs.filter((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < bucket)
                           & ~held_out(F.col("doc_id")) & (F.octet_length("text") <= max_bytes))
-              .select("doc_id", F.col("text").cast("binary").alias("text")).collect())
-    others.sort(key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, r["text"]))
-    return train([t for t, _ in toxic], [bytes(r["text"]) for r in others], prior or 0.0)
+              .select(F.col("text").cast("binary")).collect())
+    # in an order of their own, so that the result does not depend on how the table is split
+    return train([t for t, _ in toxic], sorted(bytes(r[0]) for r in others), prior or 0.0)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
