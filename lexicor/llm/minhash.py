@@ -24,7 +24,7 @@ from lexicor.sources.tables import read_table
 SHINGLE_WORDS = 5
 BINS = 256
 KEPT_BITS = 2
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _NUMBERS = mix(np.arange(1, BINS + 1, dtype=np.uint64))

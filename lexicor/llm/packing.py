@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from lexicor.llm.texts import small_batches
 from lexicor.llm.tokens import encode_documents
 from lexicor.session import reliable_checkpoint
 from lexicor.sources.tables import read_table
@@ -126,7 +127,7 @@ class PackingPlan:
 def _pieces(tokenizer: str | None, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids, at = encode_documents(batch.column(1), tokenizer)
             n = np.diff(at)
             pieces = -(-n // capacity)

@@ -41,6 +41,14 @@ def groups_of_bytes(at: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int,
+                  limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text, to bound what a task holds."""
+    for batch in batches:
+        for first, last in groups_of_bytes(text_bytes(batch.column(column))[1], limit):
+            yield batch.slice(first, last - first)
+
+
 def words_in(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words between white space: a padded copy of the bytes, where each word starts and stops
     in it, and the number of the first word of each text."""

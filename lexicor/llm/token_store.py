@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicor.llm.paths import new_folder
+from lexicor.llm.texts import small_batches
 from lexicor.llm.tokens import encode_documents
 from lexicor.sources.tables import read_table
 
@@ -65,7 +66,7 @@ def _chunks(path: str | None):
                     ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
                     ("planes", pa.list_(pa.binary()))]))
 
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found, at = encode_documents(batch.column(1), path)
             first, names = 0, batch.column(0).to_pylist()
             while first < len(names):

@@ -17,8 +17,9 @@ from lexicor.llm.texts import SPACE, groups_of_bytes, text_bytes, word_hashes, w
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-KNOWN_WORDS = 1_500_000     # words a process remembers (some 50 MB); over that it starts afresh
-BYTES_AT_ONCE = 1 << 23
+KNOWN_WORDS = 1_000_000     # words a process remembers (some 40 MB); over that it starts afresh
+KNOWN_PARTS = 200_000       # and their letter runs, which words with other punctuation share
+BYTES_AT_ONCE = 1 << 22
 
 # The tokenizer's own split pattern for text in ASCII and Latin-1 letters, which need no other
 # normalising than lower case.
@@ -66,6 +67,8 @@ class WordEncoder:
         for part in _PARTS.findall(word.lower()):
             ids = self.parts.get(part)
             if ids is None:
+                if len(self.parts) >= KNOWN_PARTS:
+                    self.parts.clear()
                 spelled = "".join([self.letters[b] for b in part.encode()])
                 ids = self.parts[part] = [t.id for t in self.model.tokenize(spelled)]
             out += ids
@@ -155,4 +158,4 @@ def tokenizer_path(path: str | None = None) -> str:
 def encode_documents(texts: pa.Array, path: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of an Arrow text array, ``END_ID`` after each text, and where each text's ids start."""
     ids, at = encoder(tokenizer_path(path)).encode(*text_bytes(texts))
-    return np.insert(ids, at[1:], END_ID).astype("<u4"), at + np.arange(len(at))
+    return np.insert(ids, at[1:], END_ID).astype("<u4", copy=False), at + np.arange(len(at))

@@ -27,7 +27,7 @@ from lexicor.sources.tables import read_table
 
 BITS = 18
 PREFIXES = (4, 5, 6, 8)
-PIECE = 1 << 22              # bytes looked at together; longer texts are cut between words
+PIECE = 1 << 20              # bytes looked at together; longer texts are cut between words
 
 TRAINING_TOXIC = 4000
 TRAINING_UNLABELLED = 8000
@@ -124,7 +124,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def _entries(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Feature, text number and share of every distinct word, some megabytes of text at a time."""
     at = np.concatenate(([0], np.cumsum([len(t) for t in texts]))).astype(np.int64)
-    for first, last in groups_of_bytes(at, PIECE // 4):
+    for first, last in groups_of_bytes(at, PIECE):
         flat = np.frombuffer(b"".join(texts[first:last]), np.uint8)
         features, head, starts = word_features(flat, at[first:last + 1] - at[first])
         n = np.diff(starts)
