@@ -15,20 +15,6 @@ from lexicor.functions.text import tokens
 from lexicor.session import broadcast_if_small
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Hash-partition documents by id when the input has fewer partitions than cores.
-
-    A table stored as one row group is read by one task; spreading it before
-    tokenising puts every core to work, and the term-frequency aggregation
-    then needs no shuffle of its own.  Inputs with enough partitions are
-    left as they are.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
-        return docs
-    return docs.repartition(cores, "doc_id")
-
-
 def tokenized(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, lang, tokens``: every token of each document, in order.
 

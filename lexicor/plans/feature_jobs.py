@@ -53,12 +53,11 @@ def export_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = space.stats.select(
         "term", F.col("term_index").cast("bigint"), "df",
         w.corpus_size(docs).alias("n_docs"), "idf")
-    stats.select("term", "term_index").write.mode("overwrite").parquet(
-        output_dir(spark, "vocabulary"))
-    stats.select("term", "df", "n_docs", "idf").write.mode("overwrite").parquet(
-        output_dir(spark, "idf"))
-    return spark.read.parquet(output_dir(spark, "vocabulary")).join(
-        spark.read.parquet(output_dir(spark, "idf")), "term")
+    vocabulary, idf = output_dir(spark, "vocabulary"), output_dir(spark, "idf")
+    stats.select("term", "term_index").write.parquet(vocabulary)
+    stats.select("term", "df", "n_docs", "idf").write.parquet(idf)
+    space.tf.unpersist()
+    return spark.read.parquet(vocabulary).join(spark.read.parquet(idf), "term")
 
 
 def encode_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lexicor.operators import vectors as vec
 from lexicor.operators import weights as w
-from lexicor.operators.tokens import kept_tokens, spread_documents
-from lexicor.operators.vocabulary import term_statistics
+from lexicor.operators.tokens import kept_tokens
+from lexicor.operators.vocabulary import prune, term_statistics
 from lexicor.session import reuse
 
 
@@ -44,10 +44,16 @@ class TermSpace:
         return vec.entries_to_arrays(self.entries(), F.lit(self.vocab_size))
 
 
-def term_space(docs: DataFrame, stopwords: DataFrame, partitions: int | None = None) -> TermSpace:
-    """Tokenise, weight and index ``docs`` (``doc_id, lang, text``)."""
-    docs = spread_documents(docs)
+def term_space(docs: DataFrame, stopwords: DataFrame, partitions: int | None = None,
+               min_df: int = 1, max_share: float = 1.0) -> TermSpace:
+    """Tokenise, weight and index ``docs`` (``doc_id, lang, text``).
+
+    Terms in fewer than ``min_df`` documents or in more than ``max_share`` of
+    them are left out, which bounds V; by default every term stays.
+    """
     tf = reuse(w.term_frequency(kept_tokens(docs, stopwords)))
     idf = w.inverse_document_frequency(w.document_frequency(tf), w.corpus_size(docs))
+    if min_df > 1 or max_share < 1:
+        idf = prune(idf, w.corpus_size(docs), min_df, max_share)
     stats = term_statistics(idf, partitions)
     return TermSpace(tf=tf, stats=stats, vocab_size=stats.count())

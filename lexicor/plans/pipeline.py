@@ -13,13 +13,16 @@ from lexicor.sources.results import write_topic_report
 
 
 def folder_topic_report(spark: SparkSession, root: str, stopwords: DataFrame, out: str,
-                        k: int = 10, max_iter: int = 10, num_words: int = 10, seed: int = 42) -> DataFrame:
+                        k: int = 10, max_iter: int = 10, num_words: int = 10, seed: int = 42,
+                        min_df: int = 1, max_share: float = 1.0) -> DataFrame:
     """Scan ``<root>/<Language>/*.txt``, fit LDA on TF-IDF vectors, write the report to ``out``.
 
     Returns ``topic, termWords, termWeights, termWordsStr, termWeightsStr``.
+    ``min_df`` and ``max_share`` bound the vocabulary as in ``term_space``;
+    ``out`` must not exist yet.
     """
     docs = scan_library(spark, root).select("doc_id", "lang", "text")
-    space = term_space(docs, stopwords)
+    space = term_space(docs, stopwords, min_df=min_df, max_share=max_share)
     model = tp.fit_lda(space.vectors(), k=k, max_iter=max_iter, seed=seed)
     described = tp.describe_topics(model, num_words)
     decoded = tp.decode_indices(described, space.stats, ["topic"], "termIndices", "termWords",

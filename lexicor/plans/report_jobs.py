@@ -18,12 +18,13 @@ def merge_topic_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each result folder's part files into one CSV report per folder.
 
     Writes ``merged/folder=<uri>/part-*.csv`` (one file per folder, sorted by
-    topic, with one header) and the folders without any part file to
-    ``errors``; other folders still merge.
+    topic, with one header) and the folders without any part file, and
+    records that cannot be read, to ``errors``; other folders still merge.
     """
     lines = read_table(spark, tables_dir, "topic_csv_lines")
     merged = rs.parse_result_lines(lines).select("folder", "topic", "termWordsStr", "termWeightsStr")
-    rs.merge_parts(merged, rs.folders_without_parts(lines), output_dir(spark, "merged_topic_parts"))
+    errors = rs.folders_without_parts(lines).unionAll(rs.malformed_records(lines))
+    rs.merge_parts(merged, errors, output_dir(spark, "merged_topic_parts"))
     return merged
 
 

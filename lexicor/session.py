@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder where a job writes its table ``name``.
+    """A new folder for this run's table ``name``, so that no run changes what another returned.
 
     ``lexicor.output.dir`` names the root; without it, tables go next to the
     checkpoints, which is a shared folder on a cluster.
@@ -55,7 +56,7 @@ def output_dir(spark: SparkSession, name: str) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/lexicor-tables"
-    return root.rstrip("/") + "/" + name
+    return f"{root.rstrip('/')}/{name}/{uuid4().hex}"
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:

@@ -73,15 +73,14 @@ def test_topic_count_selection_marks_one_count(spark, data_root):
     assert best.chosen
 
 
-def test_saved_topic_reports_round_trip(spark, data_root):
-    from lexicor.session import output_dir
+def test_saved_topic_reports_round_trip(spark, data_root, scratch):
     from lexicor.sources.results import read_result_parts
 
-    report = topic_jobs.decode_saved_topics(spark, f"{data_root}/sf0.001").collect()
+    report = topic_jobs.decode_saved_topics(spark, f"{data_root}/sf0.001", scratch + "/saved").collect()
     for r in report:
         assert r.termWordsStr == ",".join(r.termWords)
         assert [float(x) for x in r.termWeightsStr.split(",")] == list(r.termWeights)
-    runs = sorted(glob.glob(output_dir(spark, "saved_topic_reports") + "/run_id=*"))
+    runs = sorted(glob.glob(scratch + "/saved/run_id=*"))
     assert len(runs) == len({r.run_id for r in report})
     back = set()
     for run in runs:
