@@ -48,7 +48,7 @@ def kept_tokens(docs: DataFrame, stopwords: DataFrame, carry: tuple[str, ...] =
         "doc_id", "lang", *carry, "pos", "term")
 
 
-def flag_stopwords(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
+def flag_stopwords(docs: DataFrame, stopwords: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, lang, term, stop``: every token, flagged when it is a stop word.
 
     Documents without any token keep one row with a null term, so
@@ -56,10 +56,10 @@ def flag_stopwords(docs: DataFrame, stopwords: DataFrame) -> DataFrame:
     """
     flags = _stop_pairs(stopwords).withColumn("stop", F.lit(True))
     return (
-        tokenized(docs)
-        .select("doc_id", "lang", F.explode_outer("tokens").alias("term"))
+        tokenized(docs, carry)
+        .select("doc_id", "lang", *carry, F.explode_outer("tokens").alias("term"))
         .join(flags, ["lang", "term"], "left")
-        .select("doc_id", "lang", "term", F.coalesce(F.col("stop"), F.lit(False)).alias("stop"))
+        .select("doc_id", "lang", *carry, "term", F.coalesce(F.col("stop"), F.lit(False)).alias("stop"))
     )
 
 

@@ -13,7 +13,7 @@ from lexicor.plans import inputs
 from lexicor.plans.inputs import DEFAULT_LIBRARY_ROOT
 from lexicor.plans.sql_parts import current_corpus_cte
 from lexicor.plans.sql_parts import documents_cte as _docs
-from lexicor.session import broadcast_if_small, reuse
+from lexicor.session import broadcast_if_small, reliable_checkpoint, reuse
 from lexicor.sources.tables import read_table
 
 
@@ -31,12 +31,15 @@ def _lang_terms(tf: DataFrame) -> DataFrame:
 
 
 def language_corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``lang, docs, tokens, kept, terms, empty_docs`` per language."""
-    flagged = reuse(tok.flag_stopwords(inputs.all_documents(spark, tables_dir),
-                                       inputs.stop_terms(spark, tables_dir)))
+    """``lang, docs, tokens, kept, terms, empty_docs`` per language.
+
+    The texts are read once, into counts by document and term.
+    """
+    flagged = reliable_checkpoint(
+        tok.flag_stopwords(inputs.all_documents(spark, tables_dir), inputs.stop_terms(spark, tables_dir))
+        .groupBy("doc_id", "lang", "term", "stop").agg(F.count("term").alias("_n")))
     per_doc = flagged.groupBy("doc_id", "lang").agg(
-        F.count("term").alias("tokens"),
-        F.count(F.when(F.col("term").isNotNull() & ~F.col("stop"), F.lit(1))).alias("kept"))
+        F.sum("_n").alias("tokens"), F.sum(F.when(F.col("stop"), 0).otherwise(F.col("_n"))).alias("kept"))
     per_lang = per_doc.groupBy("lang").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("tokens").alias("tokens"),
         F.sum("kept").alias("kept"),

@@ -1,7 +1,7 @@
 """Jobs from delivered files to tokens, frequencies and TF-IDF scores.
 
 Documents here are all distinct deliveries (``doc_id`` = ``file_id``); the
-jobs of :mod:`lexicor.plans.corpus_jobs` use the current corpus instead.
+jobs of :mod:`lexicor.plans.topic_jobs` use the current corpus instead.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from lexicor.operators import tokens as tok
 from lexicor.operators import weights as w
 from lexicor.plans import inputs
 from lexicor.plans.sql_parts import documents_cte as _docs
-from lexicor.session import reuse
+from lexicor.session import DEFAULT_BROADCAST_ROWS, reuse
 from lexicor.sources.stopwords import stopword_table as distinct_stopwords
 
 
@@ -106,10 +106,14 @@ def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_documents(docs: DataFrame, n: int) -> DataFrame:
-    """The ``n`` documents with the smallest ``doc_id``; all of them when ``n`` is 0."""
+    """The ``n`` documents with the smallest ``doc_id``; all of them when ``n`` is 0.
+
+    The ids are picked first, without reading any text, and only their documents are read.
+    """
     if n == 0:
         return docs
-    return docs.orderBy("doc_id").limit(n)
+    chosen = docs.select("doc_id").orderBy("doc_id").limit(n)
+    return docs.join(F.broadcast(chosen) if n <= DEFAULT_BROADCAST_ROWS else chosen, "doc_id", "left_semi")
 
 
 def corpus_subset(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -129,14 +133,12 @@ def score_with_supplied_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empty_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with no kept token: ``doc_id, path, n_tokens`` (before removal)."""
-    docs = inputs.all_documents(spark, tables_dir)
-    with_kept = inputs.kept(spark, tables_dir, docs).select("doc_id").distinct()
-    return (
-        tok.tokenized(docs.select("doc_id", "lang", "text"))
-        .join(docs.select("doc_id", "path"), "doc_id")
-        .join(with_kept, "doc_id", "left_anti")
-        .select("doc_id", "path", F.size("tokens").cast("bigint").alias("n_tokens"))
-    )
+    flagged = tok.flag_stopwords(inputs.all_documents(spark, tables_dir),
+                                 inputs.stop_terms(spark, tables_dir), carry=("path",))
+    return flagged.groupBy("doc_id", "path").agg(
+        F.count("term").alias("n_tokens"),
+        F.count_if(F.col("term").isNotNull() & ~F.col("stop")).alias("_kept")).filter(
+        "_kept = 0").select("doc_id", "path", "n_tokens")
 
 
 # Reference SQL (DuckDB) stating what each job above returns.

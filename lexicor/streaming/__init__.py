@@ -2,7 +2,6 @@
 
 Every job reads delivered files as a stream, drops repeated deliveries with
 watermarked state, and writes through ``foreachBatch`` into a batch-keyed
-log: micro-batch ``b`` overwrites exactly the folder ``batch=b``, so a batch
-replayed after a restart replaces its own output and nothing is counted
-twice.  Progress lives in the query's checkpoint folder.
+log: micro-batch ``b`` goes to the folder ``batch=b``, and only its last attempt
+is read, so a batch replayed after a restart is not counted twice.  Progress lives in the query's checkpoint folder.
 """
