@@ -32,7 +32,8 @@ PIECE = 1 << 20              # bytes looked at together; longer texts are cut be
 TRAINING_TOXIC = 4000
 TRAINING_UNLABELLED = 8000
 TRAINING_TEXT_BYTES = 32768
-LEAST_SHARE = 0.024          # of the toxic texts that a prefix must occur in to get a weight
+LEAST_TEXTS = 2              # toxic texts that a prefix must occur in to get a weight
+ENTRIES_AT_ONCE = 1 << 20    # sample entries that a training step works on together
 REJECT = 0.3
 
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)
@@ -135,12 +136,16 @@ def _entries(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _telling_features(toxic: list[bytes]) -> np.ndarray:
-    """The features that occur in enough of the toxic texts to be learned from."""
+    """The features that more than a single toxic text can teach.
+
+    This is a number of texts and not a share, so that a rare language teaches its own words
+    however many texts the others have.
+    """
     in_texts = np.zeros(1 << BITS, np.int64)
     for feature, text, _ in _entries(toxic):
         pairs = np.unique(text.astype(np.int64) << BITS | feature)
         in_texts += np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS)
-    return np.flatnonzero(in_texts >= max(2, LEAST_SHARE * len(toxic)))
+    return np.flatnonzero(in_texts >= LEAST_TEXTS)
 
 
 class _Sample:
@@ -160,10 +165,18 @@ class _Sample:
         self.n = len(texts)
 
     def logits(self, weights: np.ndarray, offset: float) -> np.ndarray:
-        return offset + np.bincount(self.text, weights[self.feature] * self.share, minlength=self.n)
+        return offset + self._sums(self.text, weights, self.feature, self.n)
 
     def gradient(self, per_text: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.feature, per_text[self.text] * self.share, minlength=size)
+        return self._sums(self.feature, per_text, self.text, size)
+
+    def _sums(self, into: np.ndarray, values: np.ndarray, source: np.ndarray, size: int) -> np.ndarray:
+        """Sums of ``values[source] * share`` by ``into``, without arrays as long as the sample."""
+        total = np.zeros(size)
+        for at in range(0, len(into), ENTRIES_AT_ONCE):
+            part = slice(at, at + ENTRIES_AT_ONCE)
+            total += np.bincount(into[part], values[source[part]] * self.share[part], minlength=size)
+        return total
 
 
 def train(toxic: list[bytes], unlabelled: list[bytes], prior: float, steps: int = 150,

@@ -1,5 +1,7 @@
 """Text classifiers: held-out accuracy on the labelled documents, and scores of odd texts."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -36,3 +38,22 @@ def test_training_without_examples_gives_a_constant_score():
     flat, at = text_bytes(pa.array(["a", "b c"]))
     assert np.ptp(quality.score_texts(quality.train([]), flat, at)) == 0
     assert np.allclose(toxicity.score_texts(toxicity.train([], [b"a"], 0.2), flat, at), 0.2)
+
+
+def test_a_rare_language_teaches_its_own_toxic_words():
+    # nonsense words made up for this test; "vile..." and "grob..." stand for insults of two languages
+    rng = random.Random(4)
+    common, rare = ([f"{start}{k:03d}" for k in range(300)] for start in ("word", "mots"))
+
+    def texts(n, words, insults=()):
+        return [" ".join(rng.choices(words, k=30) + rng.choices(insults, k=4 if insults else 0)).encode()
+                for _ in range(n)]
+    vile, grob = ["vileone", "viletwo"], ["grobuno", "grobdos"]
+    toxic = texts(3905, common, vile) + texts(95, rare, grob)
+    # a tenth of the unlabelled texts is toxic, in either language
+    unlabelled = texts(7029, common) + texts(781, common, vile) + texts(171, rare) + texts(19, rare, grob)
+    model = toxicity.train(toxic, unlabelled, 0.1)
+    for words, insults in ((common, vile), (rare, grob)):
+        bad, good = (toxicity.score_texts(model, *text_bytes(pa.array(t, pa.binary())))
+                     for t in (texts(50, words, insults), texts(50, words)))
+        assert (bad >= toxicity.REJECT).all() and (good < toxicity.REJECT).all()
