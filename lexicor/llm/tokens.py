@@ -33,14 +33,17 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words it has met by a 64-bit hash.
 
     This gives the ids of encoding the whole text, for tokenizers that drop white space and never
-    merge across it; any other is refused.  Strings that name special tokens are ordinary text.
+    merge across it; any other is refused.  Where a text holds an added token such as
+    ``<|endoftext|>``, it gets that token's id, as in plain encoding.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        if self.ids("a b\tc\nd") != [i for w in "abcd" for i in self.ids(w)]:
+        added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        spaced = any(re.search(r"\s", t) for t in added)
+        if spaced or self.ids("a b\tc\nd") != [i for w in "abcd" for i in self.ids(w)]:
             raise ValueError(f"{path}: this tokenizer keeps white space; words can't be encoded alone")
         # the vocabulary writes each byte as one printable character
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -76,7 +79,9 @@ class WordEncoder:
 
     def _word_ids(self, word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
-        return self._simple_ids(text) if self.simple and _SIMPLE.fullmatch(text) else self.ids(text)
+        if self.simple and _SIMPLE.fullmatch(text) and not self.added.search(text.lower()):
+            return self._simple_ids(text)
+        return self.ids(text)
 
     def encode(self, flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a flat byte array in one piece, and where each text's ids start."""

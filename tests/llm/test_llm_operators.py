@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from functools import cache
 from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from lexicor.llm import (conversations, decontamination, minhash, packing, simhash, token_counts,
                          token_store, tokens, url_filter)
@@ -31,7 +33,8 @@ def docs(spark):
         texts.append(" ".join(words))
         texts.append(texts[k])
     texts += ["", None, "   \n\t ", "one", "one", "two words", "x" * 70_000, "Ünïcode 文字 🙂 ",
-              " ".join(rng.choices(lexicon, k=30_000)), " ", "a|b <|endoftext|> c"]
+              " ".join(rng.choices(lexicon, k=30_000)), " ", "a|b <|endoftext|> c",
+              "x<|startoftext|>y<|endoftext|><|ENDOFTEXT|>"]
     rows = [(7 * k + 1, t, None if k % 9 == 0 else "en", f"s{k % 3}", None, "clash", k)
             for k, t in enumerate(texts)]
     rng.shuffle(rows)
@@ -106,9 +109,13 @@ def test_repeated_rows_and_missing_ids_keep_their_meaning(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 3]
 
 
+@cache
+def plain_tokenizer():
+    return Tokenizer.from_file(tokens.tokenizer_path())
+
+
 def reference_ids(text):
-    tokenizer = tokens.encoder(tokens.tokenizer_path()).tokenizer
-    return [*tokenizer.encode(text, add_special_tokens=False).ids, tokens.END_ID]
+    return [*plain_tokenizer().encode(text, add_special_tokens=False).ids, tokens.END_ID]
 
 
 def digest(ids):
