@@ -68,6 +68,8 @@ class PackingPlan:
                 self._place(long, count, first, 1, 0)
                 left[long] = 0
             else:
+                if lengths[at] == long and left[long] == 1 and at:
+                    at -= 1      # the last piece of a length goes with the next shorter one
                 other = lengths[at]
                 if other == long:
                     count = left[long] // 2 or 1

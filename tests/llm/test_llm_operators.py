@@ -190,6 +190,10 @@ def test_packing_plan_wastes_little_and_never_overlaps():
         assert len(used) == plan.sequences <= 1.03 * least_sequences(lengths, capacity) + 1
 
 
+def test_single_pieces_of_different_lengths_share_sequences():
+    assert packing.PackingPlan(dict.fromkeys(range(1366, 2048), 1), 4096).sequences == 341
+
+
 def test_fingerprints_estimate_shared_shingles(docs, texts):
     rows = {r.doc_id: r for r in minhash.compare_with_edits(docs).collect()}
     order = sorted(texts)
