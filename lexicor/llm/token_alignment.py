@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,13 @@ from lexicor.session import broadcast_if_small, reliable_checkpoint
 from lexicor.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-KNOWN_WORDS = 300_000            # words a process remembers, and their characters in all; over
+KNOWN_WORDS = 500_000            # words a process remembers, and their characters in all; over
 KNOWN_CHARACTERS = 20_000_000    # either it starts afresh
 BLOCK = 1 << 22                  # characters of a text taken apart together
 BROADCAST_PAIRS = 1_000_000      # at most some 50 MB
 
-# A word starts with its space.  A space after another one or before other white space starts none.
-_WORD = re.compile(r" [^ ]*+(?:(?:(?<= ) | (?!\S))[^ ]*+)*+")
+# A word follows its space.  A space after another one or before other white space starts none.
+_WORD = re.compile(r" ([^ ]*+(?:(?:(?<= ) | (?!\S))[^ ]*+)*+)")
 _NEXT_WORD = re.compile(r"(?<=[^ ]) (?=\S)")
 
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -57,7 +58,8 @@ def group_numbers(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of overlapping ranges of two gapless sequences, given by where their ranges end."""
-    borders = np.union1d(a_ends, b_ends)
+    borders = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    borders = borders[np.diff(borders, append=-1) != 0]
     return np.searchsorted(a_ends, borders), np.searchsorted(b_ends, borders)
 
 
@@ -76,58 +78,91 @@ class Aligner:
         self.by_bytes.encode_special_tokens = True
         self.by_pieces = SentencePieceProcessor(model_file=piece_path)
         alphabet = _byte_alphabet()
-        size = self.by_bytes.get_vocab_size()
-        self.a_bytes = [bytes(alphabet.get(c, 32) for c in self.by_bytes.id_to_token(i) or "") for i in range(size)]
-        pieces = [self.by_pieces.id_to_piece(i) for i in range(self.by_pieces.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.by_pieces.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
+        n_a, n_b = self.by_bytes.get_vocab_size(), self.by_pieces.get_piece_size()
+        pieces = [self.by_pieces.id_to_piece(i) for i in range(n_b)]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{piece_path}: pieces reach across spaces, so words can't be aligned alone")
+        self.a_bytes = [bytes(alphabet.get(c, 32) for c in self.by_bytes.id_to_token(i) or "") for i in range(n_a)]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.by_pieces.is_byte(i) else p.replace("▁", " ").encode()
+                        for i, p in enumerate(pieces)]
+        self.a_size, self.b_size = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        # how an id is written: an A id inside and at the end of its group's A ids, then the same for B
+        self.written = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for mark in marks for i in range(n)]
+        self.written_size = np.array(list(map(len, self.written)))
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {}              # words without the space before them
         self.characters = 0
-        self.groups: list[bytes] = []                # each word's groups as text; None where bytes differ
+        self.groups: list[str] = []                  # each word's groups as text
         self.sizes = np.zeros((0, 4), np.int64)      # numbers of A tokens, B tokens, groups, links
         self.first = np.zeros(0, np.int64)           # of a word's links in pairs
         self.pairs = np.zeros(0, np.int64)           # A id << 32 | B id
 
+    def prepare(self, texts: list[str]) -> None:
+        """Learn most new words of many texts at once, which is faster than text by text."""
+        words = set(" ".join(texts).split(" "))
+        self._learn_new([w for w in words if w and not w[0].isspace()])
+
+    def _learn_new(self, words: list[str]) -> None:
+        new = set(words).difference(self.known)
+        if new and (len(self.known) > KNOWN_WORDS or self.characters > KNOWN_CHARACTERS):
+            self._forget()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All A ids, all B ids, and how many B ids each word has.
+
+        The A ids of words are those of their text in one piece, unless one ends in white space.
+        """
+        if any(w[-1:].isspace() for w in words):
+            a = [i for w in words for i in self.by_bytes.encode(" " + w, add_special_tokens=False).ids]
+        else:
+            a = self.by_bytes.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids
+        b = self.by_pieces.encode(words, num_threads=1)
+        n_b = np.fromiter(map(len, b), np.int64, len(b))
+        return np.array(a, np.int64), np.fromiter(chain.from_iterable(b), np.int64, n_b.sum()), n_b
+
     def _learn(self, words: list[str]) -> None:
-        a = [self.by_bytes.encode(w, add_special_tokens=False).ids for w in words]
-        b = self.by_pieces.encode([w[1:] for w in words], num_threads=1)
-        for k, word in enumerate(words):
-            spelled = word.encode()
-            if (b"".join(map(self.a_bytes.__getitem__, a[k])) != spelled
-                    or b"".join(map(self.b_bytes.__getitem__, b[k])) != spelled):
-                a[k], b[k] = [], []
-        n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
-        a_ids = np.fromiter((i for ids in a for i in ids), np.int64, n_a.sum())
-        b_ids = np.fromiter((i for ids in b for i in ids), np.int64, n_b.sum())
-        a_sizes = np.fromiter((len(self.a_bytes[i]) for i in a_ids.tolist()), np.int64, len(a_ids))
-        b_sizes = np.fromiter((len(self.b_bytes[i]) for i in b_ids.tolist()), np.int64, len(b_ids))
-        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        group = group_numbers(np.concatenate([a_ends - a_sizes, b_ends - b_sizes]), np.concatenate([a_ends, b_ends]))
-        a_group, b_group = group[:len(a_ids)], group[len(a_ids):]
-        n = int(group.max()) + 1 if len(group) else 0
-        in_a, in_b = (np.searchsorted(g, np.arange(n + 1)).tolist() for g in (a_group, b_group))
-        a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-        texts = [",".join(a_text[in_a[g]:in_a[g + 1]]) + "|" + ",".join(b_text[in_b[g]:in_b[g + 1]]) for g in range(n)]
-        of_a, of_b = overlaps(a_ends, b_ends)
-        together = a_ends[of_a] == b_ends[of_b]
-        of_a, of_b = of_a[together], of_b[together]
-        word_of_a = np.repeat(np.arange(len(words)), n_a)
-        n_links = np.bincount(word_of_a[of_a], minlength=len(words))
-        first_group = np.searchsorted(a_group, np.arange(n + 1))[:-1]
-        n_groups = np.bincount(word_of_a[first_group], minlength=len(words))
-        at = np.concatenate(([0], np.cumsum(n_groups))).tolist()
-        for k, word in enumerate(words):
-            self.known[word] = len(self.groups)
-            self.groups.append(";".join(texts[at[k]:at[k + 1]]).encode())
-            self.characters += len(word)
-        self.first = np.append(self.first, len(self.pairs) + np.cumsum(n_links) - n_links)
-        self.pairs = np.append(self.pairs, a_ids[of_a] << 32 | b_ids[of_b])
-        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
+        spaced = [w for w in words if w[-1:].isspace()]
+        if spaced and len(spaced) < len(words):
+            self._learn(spaced)
+            words = [w for w in words if not w[-1:].isspace()]
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        a, b, n_b = self._encode(words)
+        spelled = (" " + " ".join(words)).encode()
+        if b"".join(map(self.a_bytes.__getitem__, a)) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
+            if len(words) > 1:
+                half = len(words) // 2
+                self._learn(words[:half])
+                self._learn(words[half:])
+                return
+            a, b, n_b = a[:0], b[:0], np.zeros(1, np.int64)      # a word that can't be aligned
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        group = group_numbers(np.concatenate([a_ends - self.a_size[a], b_ends - self.b_size[b]]),
+                              np.concatenate([a_ends, b_ends]))
+        last = np.concatenate([np.diff(g, append=-1) != 0 for g in (group[:len(a)], group[len(a):])])
+        n_a, of_b = len(self.a_bytes), np.repeat((0, 1), (len(a), len(b)))
+        codes = np.concatenate([a + last[:len(a)] * n_a, b + 2 * n_a + last[len(a):] * len(self.b_bytes)])
+        codes = codes[np.lexsort((of_b, group))]
+        text = "".join(map(self.written.__getitem__, codes.tolist()))
+        # the groups of a word end where its last B token ends
+        tokens = np.searchsorted(a_ends, word_ends, "right") + np.cumsum(n_b)
+        at = np.concatenate(([0], np.cumsum(self.written_size[codes])))[np.concatenate(([0], tokens))].tolist()
+        links_a, links_b = overlaps(a_ends, b_ends)
+        together = a_ends[links_a] == b_ends[links_b]
+        links_a, links_b = links_a[together], links_b[together]
+        group_ends = a_ends[last[:len(a)]]
+        counts = [np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0)
+                  for ends in (a_ends, b_ends, group_ends, a_ends[links_a])]
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += [text[i:j - 1] for i, j in zip(at, at[1:])]
+        self.characters += len(spelled)
+        self.first = np.append(self.first, len(self.pairs) + np.cumsum(counts[3]) - counts[3])
+        self.pairs = np.append(self.pairs, a[links_a] << 32 | b[links_b])
+        self.sizes = np.concatenate([self.sizes, np.stack(counts, axis=1)])
 
     def align(self, text: str | None) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
         """Numbers of A tokens, B tokens, groups and links; the groups' hash; linked pairs, how often.
@@ -140,19 +175,14 @@ class Aligner:
             return nothing
         sizes, digest, pairs, times = np.zeros(4, np.int64), sha256(), [], []
         for words in _blocks(" " + text):
-            new = set(words).difference(self.known)
-            if new and (len(self.known) > KNOWN_WORDS or self.characters > KNOWN_CHARACTERS):
-                self._forget()
-                new = set(words)
-            if new:
-                self._learn(list(new))
+            self._learn_new(words)
             numbers = list(map(self.known.__getitem__, words))
             found = self.sizes[numbers]
             if not found[:, 0].all():
                 return nothing
             if sizes[0]:
                 digest.update(b";")
-            digest.update(b";".join(map(self.groups.__getitem__, numbers)))
+            digest.update(";".join(map(self.groups.__getitem__, numbers)).encode())
             n = found[:, 3]
             after = np.cumsum(n)
             links = self.pairs[np.repeat(self.first[numbers] - (after - n), n) + np.arange(after[-1])]
@@ -197,11 +227,13 @@ def align_documents(docs: DataFrame, folder: str, tokenizers: str | None = None)
     names = [c.split()[0] for c in ALIGNED.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, row = aligner(tokenizers).align, TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches, 1):
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sizes, digest, pairs, times = align(text.as_py())
+        both, row = aligner(tokenizers), TaskContext.get().partitionId() << 33
+        for batch in small_batches(batches, 1, 1 << 21):
+            rows, texts = [], batch.column(1).to_pylist()
+            if len(texts) > 1:
+                both.prepare([t for t in texts if t])
+            for doc_id, text in zip(batch.column(0).to_pylist(), texts):
+                sizes, digest, pairs, times = both.align(text)
                 rows.append((row, doc_id, *sizes.tolist(), digest, (pairs >> 32).astype(np.int32),
                              (pairs & 0xFFFFFFFF).astype(np.int32), times.astype(np.int32)))
                 row += 1
