@@ -18,8 +18,8 @@ def folder_topic_report(spark: SparkSession, root: str, stopwords: DataFrame, ou
     """Scan ``<root>/<Language>/*.txt``, fit LDA on TF-IDF vectors, write the report to ``out``.
 
     Returns ``topic, termWords, termWeights, termWordsStr, termWeightsStr``.
-    ``min_df`` and ``max_share`` bound the vocabulary as in ``term_space``;
-    ``out`` must not exist yet.
+    ``min_df`` and ``max_share`` bound the vocabulary as in ``term_space``.
+    A second report in the same folder takes the place of the first.
     """
     docs = scan_library(spark, root).select("doc_id", "lang", "text")
     space = term_space(docs, stopwords, min_df=min_df, max_share=max_share)
