@@ -61,3 +61,15 @@ def term_statistics(idf: DataFrame, partitions: int | None = None) -> DataFrame:
 def prune(df: DataFrame, n_docs, min_df: int = 2, max_share: float = 0.5) -> DataFrame:
     """Terms with ``min_df <= df <= max_share * N`` from a ``term, df`` table."""
     return df.filter((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_share) * n_docs))
+
+
+def grow(saved: DataFrame, terms: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``term_index, term, added``: a saved vocabulary and, after it, the terms that it lacks.
+
+    Saved terms keep their index, so vectors and topics made with them still decode.  New ones follow
+    the largest saved index without gaps, in code-point order.
+    """
+    start = saved.agg(F.coalesce(F.max("term_index") + 1, F.lit(0))).scalar()
+    new = build_vocabulary(terms.join(saved.select("term"), "term", "left_anti"), partitions)
+    return (saved.select(F.col("term_index").cast("bigint"), "term", F.lit(False).alias("added"))
+            .union(new.select((F.col("term_index") + start).cast("bigint"), "term", F.lit(True))))

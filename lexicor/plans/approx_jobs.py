@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from lexicor.operators import sketches as sk
 from lexicor.operators import tokens as tok
-from lexicor.operators import weights as w
 from lexicor.plans import inputs
-
-# Tracked items of the sketch that nominates frequent terms.  Any term in
-# more than (pairs / capacity) documents is guaranteed to be tracked.
-CANDIDATE_CAPACITY = 1_000_000
-
+from lexicor.session import broadcast_if_small, reliable_checkpoint, reuse
 
 def approx_distinct_terms_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lang, terms_estimate``: HyperLogLog++ count of distinct kept terms."""
@@ -44,15 +39,15 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str,
                           min_share: float = 0.01) -> DataFrame:
     """``term, df_estimate`` for terms in at least ``min_share`` of the documents.
 
-    A frequent-items sketch over (document, term) pairs nominates at most
-    ``CANDIDATE_CAPACITY`` terms; only those are counted exactly, against a
-    broadcast of the nominated set, whose size the capacity bounds.
+    Frequent-items sketches over (document, term) pairs nominate the terms that may reach that share,
+    whatever the length of the documents; only those are counted.
     """
     docs = inputs.all_documents(spark, tables_dir)
-    pairs = inputs.tf(spark, tables_dir, docs).select("doc_id", "term")
-    nominated = (pairs.agg(F.expr(
-        f"approx_top_k(term, {CANDIDATE_CAPACITY}, {CANDIDATE_CAPACITY})").alias("_top"))
-        .select(F.explode("_top.item").alias("term")))
-    counted = pairs.join(F.broadcast(nominated), "term").groupBy("term").agg(
+    pairs = reuse(inputs.tf(spark, tables_dir, docs).select("doc_id", "term"))
+    n_docs, n_pairs = docs.count(), pairs.count()
+    nominated = reliable_checkpoint(sk.frequent_items(pairs, "term", max(1, int(min_share * n_docs)), n_pairs))
+    counted = pairs.join(broadcast_if_small(nominated), "term").groupBy("term").agg(
         F.count(F.lit(1)).cast("double").alias("df_estimate"))
-    return counted.filter(F.col("df_estimate") >= F.lit(min_share) * w.corpus_size(docs))
+    frequent = reliable_checkpoint(counted.filter(F.col("df_estimate") >= min_share * n_docs))
+    pairs.unpersist()
+    return frequent

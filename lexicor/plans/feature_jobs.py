@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lexicor.operators import vectors as vec
 from lexicor.operators import weights as w
-from lexicor.operators.vocabulary import number_in_order, prune
+from lexicor.operators.vocabulary import grow, number_in_order, prune
 from lexicor.plans import inputs
+from lexicor.plans.sql_parts import current_corpus_cte
 from lexicor.plans.sql_parts import documents_cte as _docs
 from lexicor.plans.features import TermSpace, term_space
 from lexicor.session import broadcast_if_small, output_dir
@@ -88,6 +89,15 @@ def pruned_vocabulary(spark: SparkSession, tables_dir: str, min_df: int = 2,
     return number_in_order(kept, "term").select("term", "df", F.col("term_index").cast("int"))
 
 
+def grow_vocabulary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """``term_index, term, added``: ``vocab_terms`` with the library's new terms, written as a table."""
+    docs = inputs.corpus(spark, tables_dir)
+    terms = inputs.kept(spark, tables_dir, docs).select("term").distinct()
+    out = out or output_dir(spark, "grown_vocabulary")
+    grow(read_table(spark, tables_dir, "vocab_terms"), terms).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Reference SQL (DuckDB) stating what each job above returns.
 _INDEXED = "ix AS (SELECT term, df, idf, (row_number() OVER (ORDER BY term) - 1) AS term_index FROM idf)"
 
@@ -131,3 +141,11 @@ PRUNED_VOCABULARY_SQL = f"""WITH {_docs()},
 k AS (SELECT term, df FROM dfreq, n WHERE df >= 2 AND df <= 0.5 * n_docs)
 SELECT term, df, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_index FROM k
 """
+
+GROW_VOCABULARY_SQL = f"""WITH {current_corpus_cte(inputs.DEFAULT_LIBRARY_ROOT)},
+new AS (SELECT term FROM dfreq WHERE term NOT IN (SELECT term FROM vocab_terms))
+SELECT term_index, term, false AS added FROM vocab_terms
+UNION ALL
+SELECT (SELECT coalesce(max(term_index) + 1, 0) FROM vocab_terms) + row_number() OVER (ORDER BY term) - 1, term, true
+FROM new
+"""
