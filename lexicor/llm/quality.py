@@ -40,6 +40,11 @@ class QualityModel:
     weights: np.ndarray
     offset: np.ndarray    # one number
 
+    @property
+    def trained(self) -> bool:
+        """False if there was nothing to learn from, so that all texts score alike."""
+        return bool(self.weights.any())
+
 
 def _steps(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts laid out in steps: the bytes, the first step of each text, its number of chunks."""
@@ -180,8 +185,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
                   max_bytes: int = TRAINING_TEXT_BYTES) -> QualityModel:
     """Train on a bounded sample of labelled texts outside the held-out quarter.
 
-    ``labels`` has ``doc_id, quality`` (1 good, 0 poor).  At most ``rows`` texts of at most
-    ``max_bytes`` bytes are used; without any, every text scores one half.
+    ``labels`` has ``doc_id, quality`` (1 good, 0 poor).  At most ``rows`` texts are used, and of
+    those over ``max_bytes`` bytes pieces from all over them; without any, every text scores one half.
     """
     return train(training_sample(docs, labels, "quality", rows, max_bytes))
 

@@ -28,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh64_intdigest
 
 from lexicor.operators.components import connected_components
-from lexicor.session import reliable_checkpoint
+from lexicor.session import broadcast_if_small, reliable_checkpoint
 from lexicor.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -37,6 +37,7 @@ HASH_SEED = 42
 TREE_NODES = 4096
 HASHES_AT_ONCE = 1 << 16
 PAIRS_AT_ONCE = 1 << 21
+BROADCAST_IDS = 1_000_000     # some 30 MB
 
 _PLACES = (np.arange(8) * 256).astype(np.int64)
 _BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.int64)
@@ -239,16 +240,20 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int =
 def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group of near-copies: the one with the smallest id.
 
-    Of rows that repeat the same id, one stays.  Rows without an id all stay.
+    Rows without an id all stay.  Where texts share an id, each is judged by itself, and of rows that
+    repeat both one stays.  The texts stay where they are: only the ids to drop are joined with them.
     """
-    groups = near_copy_groups(docs, words, radius)
-    kept = reliable_checkpoint(groups.filter("doc_id = component_id").groupBy("doc_id").agg(
-        F.count("*").alias("__rows")))
-    found = docs.join(kept.hint("shuffle_hash"), "doc_id", "left").select(*docs.columns, "__rows")
-    once = found.filter("__rows = 1 or doc_id is null").drop("__rows")
-    if kept.filter("__rows > 1").isEmpty():
-        return once
-    return once.union(found.filter("__rows > 1").drop("__rows").dropDuplicates(["doc_id"]))
+    groups = reliable_checkpoint(near_copy_groups(docs, words, radius).filter("doc_id is not null"))
+    ids = reliable_checkpoint(groups.groupBy("doc_id").agg(
+        F.count("*").alias("__rows"), F.min("component_id").alias("__first")).filter("__rows > 1 or __first != doc_id"))
+    rest = docs.join(broadcast_if_small(ids.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    repeated = ids.filter("__rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    first = (groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.min("value").alias("__value"))
+             .join(repeated, "doc_id"))
+    marked = docs.withColumn("__value", fingerprint(words)("text")).join(repeated, "doc_id", "left_semi")
+    return rest.union(marked.join(first, ["doc_id", "__value"], "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ SPACE = np.zeros(256, np.bool_)      # ASCII white space
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], np.uint64)   # the first k of eight bytes
 
+PIECES = 16      # taken from a long text for training
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text array in one piece, and where each text starts and ends.
@@ -92,20 +94,33 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def bounded_text(text: Column, max_bytes: int) -> Column:
+    """The text's bytes, or as many pieces from all over a text that is longer than ``max_bytes``."""
+    piece = max(1, max_bytes // (4 * PIECES))       # in characters of up to four bytes
+    step = (F.length(text) - piece) / (PIECES - 1)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda k: F.substring(
+        text, F.floor(step * k).cast("int") + 1, F.lit(piece)))
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(F.array_join(pieces, "\n")).cast("binary")
+
+
+def sample_of(docs: DataFrame, ids: DataFrame, max_bytes: int) -> DataFrame:
+    """The texts of at most some thousand documents, named by ``ids`` with whatever columns it has."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select(
+        *ids.columns, bounded_text(text, max_bytes).alias("text"))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
                     max_bytes: int) -> list[tuple[bytes, int]]:
     """At most ``rows`` labelled texts outside the held-out quarter, in a repeatable order.
 
-    Texts over ``max_bytes`` are left out of the sample (not of scoring), which bounds what the
-    driver receives to ``rows * max_bytes``.
+    Of texts over ``max_bytes`` pieces from all over them are taken, which bounds what the driver
+    receives to ``rows * max_bytes``.
     """
     known = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull()
                            & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("__label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .filter(F.octet_length("text") <= max_bytes)
-             .join(F.broadcast(known), "doc_id")
-             .select("doc_id", F.col("text").cast("binary").alias("text"), "__label").collect())
+    found = sample_of(docs, known, max_bytes).collect()
     found.sort(key=lambda r: (r["doc_id"], r["text"]))
     return [(bytes(r["text"]), r["__label"]) for r in found]

@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from lexicor.llm.paths import new_folder
 from lexicor.llm.texts import text_bytes
 from lexicor.llm.tokens import TOKENIZER_FILE, encoder, tokenizer_path
-from lexicor.sources.tables import read_table
 
 GROUP = ["source", "lang", "tokenizer"]
 DELTA = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -83,11 +81,3 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
     return (spark.read.schema(DELTA).parquet(*folders).groupBy(*GROUP)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .filter("documents != 0 or tokens != 0"))
-
-
-def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the whole documents table as the first batch of a new ledger and return its totals."""
-    ledger = new_folder(spark, "token-counts")
-    counts = count_tokens(read_table(spark, tables_dir, "documents"))
-    commit_batch(signed_totals(added=counts), ledger, "documents")
-    return totals(spark, ledger)

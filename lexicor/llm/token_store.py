@@ -26,7 +26,7 @@ from lexicor.sources.tables import read_table
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 LEVEL = 3
-CHUNK = ("shard int, chunk int, n_ids long, doc_ids array<long>, n_tokens array<long>, "
+CHUNK = ("shard int, chunk int, before long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
          "planes array<binary>")
 
 
@@ -54,15 +54,15 @@ def unpack_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
 
 def _chunks(path: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, chunk = TaskContext.get().partitionId(), 0
+        shard, chunk, before = TaskContext.get().partitionId(), 0, 0
         docs, lengths, ids, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             joined = np.concatenate(ids)
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "chunk": chunk, "n_ids": len(joined), "doc_ids": docs,
+                "shard": shard, "chunk": chunk, "before": before, "n_ids": len(joined), "doc_ids": docs,
                 "n_tokens": lengths, "planes": pack_planes(joined)}], schema=pa.schema([
-                    ("shard", pa.int32()), ("chunk", pa.int32()), ("n_ids", pa.int64()),
+                    ("shard", pa.int32()), ("chunk", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
                     ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())),
                     ("planes", pa.list_(pa.binary()))]))
 
@@ -80,7 +80,7 @@ def _chunks(path: str | None):
                 first = last
                 if held >= CHUNK_IDS or first < len(names):
                     yield row()
-                    chunk, docs, lengths, ids, held = chunk + 1, [], [], [], 0
+                    chunk, before, docs, lengths, ids, held = chunk + 1, before + held, [], [], [], 0
         if docs:
             yield row()
     return run
@@ -114,16 +114,12 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
                              pa.binary())], names=["doc_id", "start", "ids"])
 
     chunks = spark.read.schema(CHUNK).parquet(folder)
-    # the index has one row for each chunk of a million ids; shards first, then chunks within them
+    # a chunk knows how many ids its shard has before it, so only the shards are added up
     sizes = chunks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
     shards = sizes.select("shard", F.coalesce(F.sum("ids").over(
         Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("shard_start"))
-    starts = chunks.select("shard", "chunk", F.coalesce(F.sum("n_ids").over(
-        Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("chunk_start")).join(F.broadcast(shards), "shard").select(
-        "shard", "chunk", (F.col("shard_start") + F.col("chunk_start")).alias("start"))
-    return chunks.join(F.broadcast(starts), ["shard", "chunk"]).select(
-        "start", "n_ids", "doc_ids", "n_tokens", "planes").mapInArrow(
+    return chunks.join(F.broadcast(shards), "shard").select(
+        (F.col("shard_start") + F.col("before")).alias("start"), "n_ids", "doc_ids", "n_tokens", "planes").mapInArrow(
         run, "doc_id long, start long, ids binary")
 
 

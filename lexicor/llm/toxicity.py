@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from lexicor.llm.texts import groups_of_bytes, held_out, text_bytes, training_sample
+from lexicor.llm.texts import groups_of_bytes, held_out, sample_of, text_bytes, training_sample
 from lexicor.sources.tables import read_table
 
 BITS = 18
@@ -48,6 +48,11 @@ class ToxicityModel:
     weights: np.ndarray
     offset: float
 
+    @property
+    def trained(self) -> bool:
+        """False if there was nothing to learn from, so that all texts score alike."""
+        return bool(self.weights.any())
+
 
 def word_features(flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Feature numbers of every word (a row each), the words' first bytes, each text's first word."""
@@ -237,16 +242,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TRAININ
 
     ``labels`` has ``doc_id, toxic`` (1 toxic, 0 not).  Only the toxic rows outside the held-out
     quarter teach by their text; the share of toxic rows there is the class prior.  The sample
-    holds at most ``toxic_rows`` toxic texts and about ``unlabelled_rows`` others, none longer
-    than ``max_bytes`` bytes.
+    holds at most ``toxic_rows`` toxic texts and ``unlabelled_rows`` others; of texts over ``max_bytes``
+    bytes it has pieces from all over them.
     """
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     prior = known.agg(F.avg("toxic")).first()[0]
     toxic = training_sample(docs, known.filter("toxic = 1"), "toxic", toxic_rows, max_bytes)
-    bucket = min(1 << 20, -(-unlabelled_rows * (1 << 20) // max(1, docs.count() * 3 // 4)))
-    others = (docs.filter((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < bucket)
-                          & ~held_out(F.col("doc_id")) & (F.octet_length("text") <= max_bytes))
-              .select(F.col("text").cast("binary")).collect())
+    some = (docs.select("doc_id").filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows))
+    others = sample_of(docs, some, max_bytes).select("text").collect()
     # in an order of their own, so that the result does not depend on how the table is split
     return train([t for t, _ in toxic], sorted(bytes(r[0]) for r in others), prior or 0.0)
 
