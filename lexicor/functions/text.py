@@ -53,3 +53,35 @@ def replacement_count(text: Column) -> Column:
 def starts_with_bom(content: Column) -> Column:
     """True when the bytes begin with the UTF-8 byte-order mark EF BB BF."""
     return F.substring(F.hex(content), 1, 6) == F.lit("EFBBBF")
+
+
+# Well-formed UTF-8 (Unicode standard, table 3-7), with each byte written as the character of its number.
+_FOLLOWS = r"[\x80-\xBF]"
+_WELL_FORMED = "(?:" + "|".join([
+    r"[\x00-\x7F]", r"[\xC2-\xDF]" + _FOLLOWS, r"\xE0[\xA0-\xBF]" + _FOLLOWS,
+    r"[\xE1-\xEC\xEE\xEF]" + _FOLLOWS * 2, r"\xED[\x80-\x9F]" + _FOLLOWS,
+    r"\xF0[\x90-\xBF]" + _FOLLOWS * 2, r"[\xF1-\xF3]" + _FOLLOWS * 3, r"\xF4[\x80-\x8F]" + _FOLLOWS * 2,
+]) + ")++"
+_LONE = "".join(map(chr, range(0x80, 0xFE)))
+_LONE_AS_WINDOWS_1252 = "".join(bytes([b]).decode("cp1252", "replace") for b in range(0x80, 0xFE))
+
+
+def repair_encoding(content: Column) -> Column:
+    """``text, repaired, dropped`` of bytes that mix UTF-8 with Windows-1252.
+
+    Well-formed UTF-8 keeps its meaning.  Any other byte is a Windows-1252 character (U+FFFD where
+    there is none), except FE and FF, which are stray bytes and are dropped.
+    """
+    bytes_as_text = F.decode(content, "ISO-8859-1")
+    pieces = F.regexp_extract_all(bytes_as_text, F.lit(_WELL_FORMED + r"|[\x80-\xFF]"), F.lit(0))
+
+    def lone(piece: Column) -> Column:
+        return (F.length(piece) == 1) & (piece >= "\x80")
+
+    def meant(piece: Column) -> Column:
+        return F.when(lone(piece), F.translate(piece, _LONE + "\xFE\xFF", _LONE_AS_WINDOWS_1252)).otherwise(
+            F.decode(F.encode(piece, "ISO-8859-1"), "UTF-8"))
+
+    dropped = F.size(F.filter(pieces, lambda p: p.isin("\xFE", "\xFF"))).cast("long")
+    return F.struct(F.array_join(F.transform(pieces, meant), "").alias("text"),
+                    (F.size(F.filter(pieces, lone)) - dropped).alias("repaired"), dropped.alias("dropped"))
