@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexicor.operators import vectors as vec
@@ -51,9 +51,15 @@ def term_space(docs: DataFrame, stopwords: DataFrame, partitions: int | None = N
     Terms in fewer than ``min_df`` documents or in more than ``max_share`` of
     them are left out, which bounds V; by default every term stays.
     """
-    tf = reuse(w.term_frequency(kept_tokens(docs, stopwords)))
-    idf = w.inverse_document_frequency(w.document_frequency(tf), w.corpus_size(docs))
+    return weighted(w.term_frequency(kept_tokens(docs, stopwords)), w.corpus_size(docs), partitions, min_df, max_share)
+
+
+def weighted(tf: DataFrame, n_docs: Column, partitions: int | None = None, min_df: int = 1,
+             max_share: float = 1.0) -> TermSpace:
+    """The term space of ``n_docs`` documents given by their ``doc_id, term, tf`` rows."""
+    tf = reuse(tf)
+    idf = w.inverse_document_frequency(w.document_frequency(tf), n_docs)
     if min_df > 1 or max_share < 1:
-        idf = prune(idf, w.corpus_size(docs), min_df, max_share)
+        idf = prune(idf, n_docs, min_df, max_share)
     stats = term_statistics(idf, partitions)
     return TermSpace(tf=tf, stats=stats, vocab_size=stats.count())

@@ -79,6 +79,12 @@ def scan_rule_sql(path: str, root: str) -> str:
             f"AND ends_with({name}, '.txt'))")
 
 
+def author_sql(path: str) -> str:
+    """Author of a path ending in ``<Title> - <Author>.txt``; null without `` - ``."""
+    stem = f"regexp_replace(string_split({path}, '/')[-1], '\\.txt$', '')"
+    return f"CASE WHEN contains({stem}, ' - ') THEN string_split({stem}, ' - ')[-1] END"
+
+
 def weights_cte(docs: str = "docs") -> str:
     """Tokens, kept tokens, tf, N, df and idf of a CTE ``docs(doc_id, path, lang, tokens)``."""
     return f"""

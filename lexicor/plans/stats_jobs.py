@@ -11,7 +11,7 @@ from lexicor.operators import weights as w
 from lexicor.operators.ranking import competition_rank, top_k
 from lexicor.plans import inputs
 from lexicor.plans.inputs import DEFAULT_LIBRARY_ROOT
-from lexicor.plans.sql_parts import current_corpus_cte
+from lexicor.plans.sql_parts import author_sql, current_corpus_cte
 from lexicor.plans.sql_parts import documents_cte as _docs
 from lexicor.session import broadcast_if_small, reliable_checkpoint, reuse
 from lexicor.sources.tables import read_table
@@ -281,11 +281,8 @@ SELECT l.lang, coalesce(tokens, 0) AS tokens, coalesce(covered, 0) AS covered,
 FROM langs l LEFT JOIN c ON l.lang IS NOT DISTINCT FROM c.lang
 """
 
-_STEM = "regexp_replace(string_split(path, '/')[-1], '\\.txt$', '')"
-_AUTHOR = f"CASE WHEN contains({_STEM}, ' - ') THEN string_split({_STEM}, ' - ')[-1] END"
-
 AUTHOR_KEYWORDS_SQL = f"""WITH {current_corpus_cte(DEFAULT_LIBRARY_ROOT)},
-au AS (SELECT doc_id, {_AUTHOR} AS author FROM cur),
+au AS (SELECT doc_id, {author_sql('path')} AS author FROM cur),
 atf AS (SELECT a.author, k.term, count(*) AS tf FROM kept k JOIN au a USING (doc_id)
        WHERE a.author IS NOT NULL GROUP BY 1, 2),
 na AS (SELECT count(DISTINCT author) AS n FROM au WHERE author IS NOT NULL),

@@ -7,8 +7,8 @@ import math
 import duckdb
 import pyarrow.parquet as pq
 
-TABLES = ["corpus_files", "stop_terms", "idf_weights", "vocab_terms", "topic_terms", "topic_csv_lines",
-          "topic_history"]
+TABLES = ["corpus_files", "documents", "benchmark", "stop_terms", "idf_weights", "vocab_terms",
+          "topic_terms", "topic_csv_lines", "topic_history"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
