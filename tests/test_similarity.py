@@ -36,6 +36,11 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == _brute(t)
 
 
+def test_equal_sets_share_their_smallest_id(spark):
+    got = {r.doc_id: r.same_as for r in sim.equal_sets(_doc_terms(spark)).collect()}
+    assert got == {d: min(o for o in SETS if SETS[o] == SETS[d]) for d in SETS}
+
+
 def test_minhash_finds_the_near_copies(spark):
     dt = _doc_terms(spark)
     cands = {(r.doc_a, r.doc_b) for r in sim.minhash_candidates(dt).collect()}
