@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from lexicor.operators.tokens import token_occurrences
 from lexicor.operators.weights import term_frequency
 from lexicor.session import broadcast_if_small, reliable_checkpoint, reuse
 
-BROADCAST_PROFILES = 50_000         # a profile of 150 numbers takes 1.2 KB
+BLOCK = 1000            # of 150 numbers each: 1.2 MB
 
 
 def word_shares(docs: DataFrame, markers: int) -> DataFrame:
@@ -46,30 +48,63 @@ def standardised(shares: DataFrame) -> DataFrame:
     return shares.join(broadcast_if_small(spread), "lang").select("doc_id", "lang", "author", z.alias("z"))
 
 
+def _nearest_profiles(books: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
+    """For each book, the closest of some authors and, if it is among them, the distance to its own."""
+    rows = []
+    if len(books) and len(profiles):
+        profiles = profiles.sort_values("other")
+        totals, counts = np.stack(profiles["totals"]), profiles["books"].to_numpy()
+        names = profiles["other"].tolist()
+        place, means = {name: i for i, name in enumerate(names)}, totals / counts[:, None]
+        for doc_id, author, z in zip(books["doc_id"], books["author"], books["z"]):
+            delta, own = np.abs(means - z).mean(axis=1), place.get(author)
+            if own is not None:
+                delta[own] = np.abs((totals[own] - z) / (counts[own] - 1) - z).mean() if counts[own] > 1 else np.inf
+            delta = delta.round(9)
+            best = delta.argmin()
+            if np.isfinite(delta[best]):
+                rows.append((doc_id, delta[best], names[best],
+                             None if own is None or np.isinf(delta[own]) else delta[own]))
+    return pd.DataFrame(rows, columns=["doc_id", "delta", "other", "author_delta"])
+
+
 def closest_authors(docs: DataFrame, markers: int = 150) -> DataFrame:
     """``doc_id, lang, author, nearest_author, nearest_delta, author_delta`` of ``doc_id, lang, author, text``.
 
     Each document is compared with every author of its language by the mean distance of their z scores.
     An author's profile is the mean of their documents, always without the one being judged, so an author
     of a single document has none for it.  Ties go to the first name in code-point order.  Null authors
-    have no profile.  The profiles, one short row for each author, go to the documents.
+    have no profile.
+
+    Books and profiles meet in blocks of about ``BLOCK`` each, however many a language has, and a block
+    passes on only the closest author of each book.
     """
     shares = word_shares(docs, markers)
     books = reliable_checkpoint(standardised(shares))
-    totals = (books.filter(F.col("author").isNotNull()).select("lang", "author", F.posexplode("z").alias("at", "z"))
-              .groupBy("lang", "author", "at").agg(F.sum("z").alias("total"), F.count(F.lit(1)).alias("books"))
-              .groupBy("lang", F.col("author").alias("other"), "books")
-              .agg(F.array_sort(F.collect_list(F.struct("at", "total")))["total"].alias("totals")))
-    totals = reliable_checkpoint(totals)
-
-    own = F.col("other").eqNullSafe(F.col("author"))
-    others = F.col("books") - own.cast("int")
-    apart = F.zip_with("z", "totals", lambda z, total: F.abs(z - (total - F.when(own, z).otherwise(0.0)) / others))
-    delta = F.round(F.aggregate(apart, F.lit(0.0), lambda a, b: a + b) / F.size("z"), 9)
-    nearest = (books.join(broadcast_if_small(totals, BROADCAST_PROFILES), "lang").filter(others > 0)
-               .select("doc_id", "other", own.alias("own"), delta.alias("delta"))
+    profiles = reliable_checkpoint(
+        books.filter(F.col("author").isNotNull()).select("lang", "author", F.posexplode("z").alias("at", "z"))
+        .groupBy("lang", "author", "at").agg(F.sum("z").alias("total"), F.count(F.lit(1)).alias("books"))
+        .groupBy("lang", F.col("author").alias("other"), "books")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "total")))["total"].alias("totals")))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias(name))
+
+    def dealt(rows: DataFrame, key: str, mine: str, theirs: str) -> DataFrame:
+        """Each row in one block of its own side, for all blocks of the other side."""
+        return rows.join(sizes, "lang").select(
+            *[c for c in rows.columns if c != "lang"], F.col("lang").alias("language"),
+            F.pmod(F.xxhash64(key), mine).alias(mine),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(theirs) - 1)).alias(theirs))
+
+    sizes = broadcast_if_small(blocks(books, "of_books").join(blocks(profiles, "of_profiles"), "lang"))
+    left = dealt(books, "doc_id", "of_books", "of_profiles").withColumnRenamed("of_profiles", "met")
+    right = dealt(profiles, "other", "of_profiles", "of_books").withColumnRenamed("of_profiles", "met")
+    keys = ["language", "of_books", "met"]
+    nearest = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
+               .applyInPandas(_nearest_profiles, "doc_id long, delta double, other string, author_delta double")
                .groupBy("doc_id").agg(F.min(F.struct("delta", "other")).alias("nearest"),
-                                      F.max(F.when(F.col("own"), F.col("delta"))).alias("author_delta")))
+                                      F.max("author_delta").alias("author_delta")))
     return shares.select("doc_id", "lang", "author").join(nearest, "doc_id", "left").select(
         "doc_id", "lang", "author", F.col("nearest.other").alias("nearest_author"),
         F.col("nearest.delta").alias("nearest_delta"), "author_delta")

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from lexicor.operators import style
 from lexicor.operators.search import best_matches
 from lexicor.operators.style import closest_authors
 from lexicor.plans.passage_jobs import cut_passages
@@ -34,7 +35,9 @@ def test_search_in_nothing(spark):
     assert best_matches(docs, requests.limit(0)).count() == 0
 
 
-def test_authors_are_told_by_their_commonest_words(spark):
+@pytest.mark.parametrize("block", [1000, 2])
+def test_authors_are_told_by_their_commonest_words(spark, monkeypatch, block):
+    monkeypatch.setattr(style, "BLOCK", block)
     rng = random.Random(3)
     habits = {"Ann": "the the the of and", "Bo": "of of of the and", "Cy": "and and and of the"}
     books = [(i, "X", author, " ".join(rng.choices(words.split(), k=200)))
