@@ -10,11 +10,25 @@ from lexicor.operators import weights as w
 from lexicor.operators.ranking import top_k
 from lexicor.session import broadcast_if_small, reliable_checkpoint, reuse
 
+COMMON = 0.001          # share of the documents from which on a term counts as common
+
 
 def _length(weight: str):
     return F.sqrt(F.sum(F.col(weight) * F.col(weight)))
 
 
+def _weighted(tf: DataFrame, idf: DataFrame, n_docs) -> DataFrame:
+    """``tf`` with its weights, of which only rows of rare terms are shuffled.
+
+    Common terms make up most rows.  There are at most mean distinct terms of a document / COMMON of them,
+    whatever the size of the corpus, so their weights go to the rows.
+    """
+    common = F.col("df") >= COMMON * n_docs
+    often = broadcast_if_small(idf.filter(common))
+    rare = tf.join(often.select("term"), "term", "left_anti")
+    return w.tf_idf(tf, often).unionByName(w.tf_idf(rare, idf.filter(~common)))
+
+
 def best_matches(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """``item_id, rank, doc_id, score, matched``: the ``k`` documents closest to each request.
 
@@ -26,8 +40,11 @@ def best_matches(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame
     They meet the requests where they are, so pairs of documents and requests are not shuffled: each
     task passes on its ``k`` best for a request.
     """
+    n_docs = w.corpus_size(docs)
+    # texts are smaller than their counted words, and dealt out by document they are counted in place
+    docs = docs.repartition("doc_id")
     tf = reuse(w.term_frequency(docs.select("doc_id", F.explode(tokens(F.col("text"))).alias("term"))))
-    idf = reuse(w.inverse_document_frequency(w.document_frequency(tf), w.corpus_size(docs)))
+    idf = reuse(w.inverse_document_frequency(w.document_frequency(tf), n_docs))
 
     words = requests.select("item_id", F.explode(tokens(F.col("text"))).alias("term")).groupBy(
         "item_id", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -38,7 +55,7 @@ def best_matches(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame
         "item_id", "term", (F.col("weight") / F.col("length")).alias("weight")))
 
     asked = broadcast_if_small(wanted.select("term").distinct().withColumn("asked", F.lit(True)))
-    vectors = w.tf_idf(tf, idf).join(asked, "term", "left").groupBy("doc_id").agg(
+    vectors = _weighted(tf, idf, n_docs).join(asked, "term", "left").groupBy("doc_id").agg(
         _length("tf_idf").alias("length"),
         F.collect_list(F.when(F.col("asked"), F.struct("term", "tf_idf"))).alias("found")).filter("length > 0")
     hits = (vectors.select("doc_id", "length", F.inline("found")).join(wanted, "term")
