@@ -16,9 +16,10 @@ def test_tfidf_plan_stays_in_the_jvm(spark, data_root):
 
 def test_term_frequency_needs_no_shuffle_after_deduplication(spark, data_root):
     plan = _plan(text_jobs.term_frequency(spark, f"{data_root}/sf0.001"))
-    tf_agg = plan.index("HashAggregate(keys=[doc_id")
+    counting = plan.index("Generate inline(")
     dedup = plan.index("SortAggregate(key=[file_id")
-    assert "Exchange" not in plan[tf_agg:dedup]
+    assert "Exchange" not in plan[counting:dedup]
+    assert "HashAggregate(keys=[doc_id" not in plan
 
 
 def test_light_reports_never_read_the_content(spark, data_root):

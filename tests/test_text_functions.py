@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexicor.functions import paths
-from lexicor.functions.text import decode_utf8, tokens
+from lexicor.functions.text import counted, decode_utf8, tokens
 
 SEPARATORS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0        　"
 # Made-up text fragments for the tests, mixing scripts, case and punctuation.
@@ -70,3 +70,9 @@ def test_author_from_path(spark):
     df = spark.createDataFrame(rows, "p string, want string")
     for r in df.select(paths.author_from_path(F.col("p")).alias("got"), "want").collect():
         assert r.got == r.want
+
+
+def test_values_are_counted_within_their_row(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["a"],)], "items array<string>")
+    got = [[tuple(x) for x in r.c] for r in rows.select(counted("items").alias("c")).collect()]
+    assert got == [[("a", 1), ("b", 2)], [], [("a", 1)]]
