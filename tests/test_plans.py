@@ -32,3 +32,18 @@ def test_light_reports_never_read_the_content(spark, data_root):
 def test_vocabulary_numbering_avoids_a_global_window(spark, data_root):
     plan = _plan(feature_jobs.build_vocabulary(spark, f"{data_root}/sf0.001"))
     assert "row_number" not in plan
+
+
+def test_only_contents_delivered_twice_are_shuffled(spark):
+    from lexicor.sources.deliveries import current_corpus, documents
+
+    root = "file:/srv/library/texts"
+    files = spark.range(0, 60, 1, 3 * spark.sparkContext.defaultParallelism).selectExpr(
+        "id % 50 as file_id", f"concat('{root}/English/', id % 50 div 2, ' - A.txt') as path",
+        "timestamp'2026-01-01' + make_interval(0, 0, 0, 0, 0, 0, id % 50) as modified_at",
+        "cast(concat('text ', id % 50) as binary) as content", "7L as length")
+    docs = documents(files)
+    assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(i, f"text {i}") for i in range(50)]
+    once = _plan(docs).rsplit("LeftAnti", 1)[1].split("BroadcastExchange")[0]
+    assert "Exchange" not in once and "Aggregate" not in once
+    assert sorted(r.doc_id for r in current_corpus(files, root).collect()) == list(range(1, 50, 2))
