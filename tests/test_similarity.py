@@ -1,10 +1,12 @@
 """Set-similarity operators against brute force on small made-up sets."""
 
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 from lexicor.operators import similarity as sim
 from lexicor.operators.components import connected_components
+from lexicor.operators.weights import document_frequency
 
 # Made-up term sets: copies, near copies, a chain and unrelated documents.
 SETS = {
@@ -65,3 +67,15 @@ def test_cooccurrence_against_counts(spark):
         if n >= 5:
             want[(a, b)] = n
     assert got == want
+
+
+def test_pairs_of_terms_are_counted_without_shuffling_pairs(spark, monkeypatch):
+    monkeypatch.setattr(sim, "COUNTED_CELLS", 30)
+    held = {d: [f"t{t:02}" for t in range(12) if (d * 7 + t * t) % 5 < 3] for d in range(20)}
+    doc_terms = spark.createDataFrame([(d, t) for d, ts in held.items() for t in ts], "doc_id long, term string")
+    together = Counter(p for ts in held.values() for p in combinations(ts, 2))
+    alone = Counter(t for ts in held.values() for t in ts)
+    pairs = sim.cooccurring_pairs(doc_terms, document_frequency(doc_terms), 9)
+    assert sorted(map(tuple, pairs.collect())) == sorted(
+        (a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= 9)
+    assert "keys=[term_a" not in pairs._jdf.queryExecution().executedPlan().toString()
