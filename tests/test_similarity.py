@@ -3,10 +3,12 @@
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 from lexicor.operators import similarity as sim
 from lexicor.operators.components import connected_components
 from lexicor.operators.weights import document_frequency
+from lexicor.plans.similarity_jobs import near_duplicate_pairs
 
 # Made-up term sets: copies, near copies, a chain and unrelated documents.
 SETS = {
@@ -38,6 +40,60 @@ def test_near_duplicates_equal_brute_force(spark):
         assert got == _brute(t)
 
 
+def test_few_common_rare_terms_do_not_compare_full_sets(spark, monkeypatch):
+    # made-up documents of 100 terms: all share one rare term, and the last two are near copies
+    sets = {d: {f"{d}-{i}" for i in range(99)} | {"shared"} for d in range(8)}
+    sets[8] = set(sorted(sets[7])[:90]) | {f"8-{i}" for i in range(5)}
+    dt = spark.createDataFrame([(d, t) for d, ts in sets.items() for t in ts], "doc_id bigint, term string")
+    compared, verify = [], sim.verify_pairs
+
+    def counting(candidates, *rest):
+        compared.extend(tuple(r) for r in candidates.collect())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(sim, "verify_pairs", counting)
+    found = sim.near_duplicates(dt, document_frequency(dt)).collect()
+    assert compared == [(7, 8)]
+    assert [tuple(r) for r in found] == [(7, 8, len(sets[7] & sets[8]) / len(sets[7] | sets[8]))]
+
+
+def test_near_duplicates_of_many_sizes_equal_brute_force(spark, monkeypatch):
+    draw = Random(5)
+    sets = {}
+    for d in range(0, 90, 3):
+        sets[d] = set(draw.sample(range(120), draw.randint(1, 60)))
+        for copy in (1, 2):
+            sets[d + copy] = {t for t in sets[d] if draw.random() > 0.08} | set(draw.sample(range(120), copy))
+    monkeypatch.setitem(globals(), "SETS", sets)
+    dt = spark.createDataFrame([(d, str(t)) for d, ts in sets.items() for t in ts], "doc_id bigint, term string")
+    for t in (Fraction(4, 5), Fraction(2, 3)):
+        got = {(r.doc_a, r.doc_b): r.jaccard for r in sim.near_duplicates(dt, document_frequency(dt), t).collect()}
+        assert got == _brute(t)
+
+
+def _library(spark, tmp_path, texts):
+    """Tables with one made-up English file for each text, numbered from 1."""
+    path = "file:/srv/library/texts/English/{}.txt"
+    spark.createDataFrame([(i, path.format(i), bytearray(t, "utf-8")) for i, t in enumerate(texts, 1)],
+                          "file_id bigint, path string, content binary").write.parquet(f"{tmp_path}/corpus_files.parquet")
+    spark.createDataFrame([("English", "the")], "lang string, term string").write.parquet(f"{tmp_path}/stop_terms.parquet")
+    return str(tmp_path)
+
+
+def test_copies_are_compared_once_and_all_paired(spark, tmp_path, monkeypatch):
+    tables = _library(spark, tmp_path, ["the a b c d e", "e d c b a a", "a b c d", "x y", "the", "y the x", "a b c d"])
+    given, near = [], sim.near_duplicates
+
+    def noting(doc_terms, *rest):
+        given.extend(r.doc_id for r in doc_terms.select("doc_id").distinct().collect())
+        return near(doc_terms, *rest)
+
+    monkeypatch.setattr(sim, "near_duplicates", noting)
+    got = {(r.doc_a, r.doc_b): r.jaccard for r in near_duplicate_pairs(spark, tables).collect()}
+    assert sorted(given) == [1, 3, 4]
+    assert got == {(1, 2): 1, (3, 7): 1, (4, 6): 1, (1, 3): 0.8, (2, 3): 0.8, (1, 7): 0.8, (2, 7): 0.8}
+
+
 def test_equal_sets_share_their_smallest_id(spark):
     got = {r.doc_id: r.same_as for r in sim.equal_sets(_doc_terms(spark)).collect()}
     assert got == {d: min(o for o in SETS if SETS[o] == SETS[d]) for d in SETS}
