@@ -8,7 +8,7 @@ from random import Random
 from lexicor.operators import similarity as sim
 from lexicor.operators.components import connected_components
 from lexicor.operators.weights import document_frequency
-from lexicor.plans.similarity_jobs import near_duplicate_pairs
+from lexicor.plans.similarity_jobs import duplicate_clusters, near_duplicate_pairs
 
 # Made-up term sets: copies, near copies, a chain and unrelated documents.
 SETS = {
@@ -94,6 +94,20 @@ def test_copies_are_compared_once_and_all_paired(spark, tmp_path, monkeypatch):
     assert got == {(1, 2): 1, (3, 7): 1, (4, 6): 1, (1, 3): 0.8, (2, 3): 0.8, (1, 7): 0.8, (2, 7): 0.8}
 
 
+def test_clusters_compare_numbers_instead_of_words(spark, tmp_path, monkeypatch):
+    tables = _library(spark, tmp_path, ["the a b c d e", "e d c b a a", "a b c d", "x y", "the", "y the x", "z"])
+    types, near = [], sim.near_duplicates
+
+    def noting(doc_terms, *rest):
+        types.append(doc_terms.schema["term"].dataType.simpleString())
+        return near(doc_terms, *rest)
+
+    monkeypatch.setattr(sim, "near_duplicates", noting)
+    got = {tuple(r) for r in duplicate_clusters(spark, tables).collect()}
+    assert types == ["bigint"]
+    assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (6, 4, 2)}
+
+
 def test_equal_sets_share_their_smallest_id(spark):
     got = {r.doc_id: r.same_as for r in sim.equal_sets(_doc_terms(spark)).collect()}
     assert got == {d: min(o for o in SETS if SETS[o] == SETS[d]) for d in SETS}
