@@ -149,3 +149,13 @@ def test_pairs_of_terms_are_counted_without_shuffling_pairs(spark, monkeypatch):
     assert sorted(map(tuple, pairs.collect())) == sorted(
         (a, b, n, alone[a], alone[b]) for (a, b), n in together.items() if n >= 9)
     assert "keys=[term_a" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_together_are_counted_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "COUNTED_CELLS", 30)
+    terms = sorted(set().union(*SETS.values()))
+    pairs = [(a, b) for a, b in combinations(terms, 2) if (ord(a[0]) + ord(b[0])) % 3]
+    got = sim.documents_together(_doc_terms(spark), spark.createDataFrame(pairs, "a string, b string")).collect()
+    together = {(a, b): sum(a in s and b in s for s in SETS.values()) for a, b in pairs}
+    assert len(got) == len(set(got))
+    assert {(r.a, r.b): r.together for r in got} == {p: n for p, n in together.items() if n}
